@@ -23,6 +23,7 @@ from refmark.functions.cleaning import (
 )
 from refmark.operators.latest import latest_per_key
 from refmark.operators.prefix import number_rows, position_block
+from refmark.plans.sql_common import days, nn, with_clean
 from refmark.session import prepare_session
 from refmark.sources.tables import POSITION, Catalog
 
@@ -199,3 +200,46 @@ def referral_details_ids(spark: SparkSession, folder: str) -> DataFrame:
     cat = _catalog(spark, folder)
     numbered = storage_numbers(cat, "user_referrals", "referral_details_id", 101)
     return numbered.select(F.col("referral_details_id").cast("long"), "referral_id")
+
+
+# --- Reference SQL -----------------------------------------------------------
+
+CLEAN_USER_REFERRALS_SQL = with_clean("""
+SELECT timezone('UTC', referral_at) AS referral_at, referral_id, referee_id, referee_name, referee_phone,
+       referral_reward_id, referral_source, referrer_id, transaction_id,
+       timezone('UTC', updated_at) AS updated_at, user_referral_status_id
+FROM refs""")
+
+CLEAN_PAID_TRANSACTIONS_SQL = with_clean("""
+SELECT transaction_id, transaction_status, timezone('UTC', transaction_at) AS transaction_at,
+       transaction_location, timezone_transaction, transaction_type
+FROM txs""")
+
+CLEAN_USER_LOGS_SQL = with_clean("""
+SELECT id, user_id, name, phone_number, homeclub, timezone_homeclub, membership_expired_date, is_deleted
+FROM users_all""")
+
+CLEAN_USER_REFERRAL_LOGS_SQL = with_clean("""
+SELECT id, user_referral_id, source_transaction_id, timezone('UTC', created_at) AS created_at, is_reward_granted
+FROM logs_all""")
+
+CLEAN_LEAD_LOG_SQL = with_clean("""
+SELECT id, lead_id, source_category, created_at, preferred_location, timezone_location, current_status
+FROM leads_all""")
+
+CLEAN_REFERRAL_REWARDS_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id, {nn('reward_value')} AS reward_value, {days(nn('reward_value'))} AS num_reward_days,
+       {nn('created_at')} AS created_at, {nn('reward_type')} AS reward_type
+FROM referral_rewards"""
+
+LATEST_USER_LOGS_SQL = with_clean("""
+SELECT user_id, id, name, phone_number, homeclub, timezone_homeclub, membership_expired_date, is_deleted
+FROM users""")
+
+LATEST_LEAD_LOG_SQL = with_clean("""
+SELECT lead_id, id, source_category, created_at, preferred_location, timezone_location, current_status
+FROM leads""")
+
+LATEST_REFERRAL_LOGS_SQL = with_clean("""
+SELECT user_referral_id, id, timezone('UTC', created_at) AS created_at, is_reward_granted
+FROM logs""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refmark.operators.profile import approx_distinct, column_stats, missing_spellings
+from refmark.plans import sql_common as sql
 from refmark.plans.cleaned import _catalog
 from refmark.sources.tables import TABLE_NAMES, Catalog, write_csv
 
@@ -107,3 +108,53 @@ def profile_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("null_count") == 0).cast("long").alias("complete_columns"),
         F.count_if(F.col("null_count") == F.col("total_rows")).cast("long").alias("empty_columns"),
     )
+
+
+# --- Reference SQL -----------------------------------------------------------
+
+
+def _text_cte(table: str) -> str:
+    return f"text_{table} AS (SELECT COLUMNS(*)::VARCHAR FROM {table})"
+
+
+def _long_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, column_name, value FROM text_{table} "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))")
+
+
+PROFILE_VALUES_CTE = (", ".join(_text_cte(t) for t in TABLE_NAMES)
+                      + ", long AS (" + "\nUNION ALL\n".join(_long_sql(t) for t in TABLE_NAMES) + ")")
+
+_STATS = f"""stats AS (
+  SELECT table_name, column_name, CAST(count(*) AS BIGINT) AS total_rows,
+         CAST(count(*) FILTER (WHERE {sql.missing('value')}) AS BIGINT) AS null_count,
+         CAST(count(DISTINCT value) FILTER (WHERE NOT {sql.missing('value')}) AS BIGINT) AS distinct_count,
+         min(value) FILTER (WHERE NOT {sql.missing('value')}) AS min_value,
+         max(value) FILTER (WHERE NOT {sql.missing('value')}) AS max_value
+  FROM long GROUP BY table_name, column_name)"""
+
+
+def _pct(part: str) -> str:
+    return f"CASE WHEN total_rows > 0 THEN round_even(CAST({part} AS DOUBLE) / total_rows * 100 * 100, 0) / 100 ELSE 0.0 END"
+
+
+PROFILE_NULLS_SQL = f"""WITH {PROFILE_VALUES_CTE}, {_STATS}
+SELECT table_name, column_name, total_rows, null_count, {_pct('null_count')} AS null_percentage,
+       {_pct('total_rows - null_count')} AS populated_pct
+FROM stats"""
+
+PROFILE_DISTINCT_SQL = f"""WITH {PROFILE_VALUES_CTE}, {_STATS}
+SELECT table_name, column_name, distinct_count FROM stats"""
+
+PROFILE_MIN_MAX_SQL = f"""WITH {PROFILE_VALUES_CTE}, {_STATS}
+SELECT table_name, column_name, min_value, max_value FROM stats"""
+
+PROFILE_SUMMARY_SQL = f"""WITH {PROFILE_VALUES_CTE}, {_STATS}
+SELECT table_name, max(total_rows) AS total_rows, CAST(count(*) AS BIGINT) AS column_count,
+       CAST(count(*) FILTER (WHERE null_count = 0) AS BIGINT) AS complete_columns,
+       CAST(count(*) FILTER (WHERE null_count = total_rows) AS BIGINT) AS empty_columns
+FROM stats GROUP BY table_name"""
+
+NULL_TOKEN_CENSUS_SQL = f"""WITH {PROFILE_VALUES_CTE}
+SELECT table_name, column_name, value AS token, CAST(count(*) AS BIGINT) AS row_count
+FROM long WHERE {sql.missing('value')} GROUP BY table_name, column_name, value"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from refmark.functions.text import title_case
 from refmark.functions.time import format_clock
-from refmark.plans import enrich
+from refmark.plans import enrich, joins
+from refmark.plans import sql_common as sql
 from refmark.plans.cleaned import _catalog, cleaned
 from refmark.plans.rules import (
     FLAG_COLUMNS,
@@ -23,6 +24,7 @@ from refmark.plans.rules import (
     transaction_after_referral,
     with_rule_flags,
 )
+from refmark.plans.sql_common import with_clean, with_verdicts
 from refmark.sources.tables import Catalog
 
 
@@ -184,3 +186,106 @@ def local_report_times(df: DataFrame) -> DataFrame:
         "transaction_at": format_clock("transaction_local"),
         "reward_granted_at": format_clock("reward_granted_local"),
     })
+
+
+# --- Reference SQL -----------------------------------------------------------
+
+REFERRAL_RULE_FLAGS_SQL = with_verdicts("""
+SELECT referral_id, transaction_id, status_successful, status_open, has_reward, has_transaction, is_paid,
+       is_new, same_month, membership_active, referrer_active, reward_granted
+FROM verdicts""")
+
+REFERRAL_VERDICT_SQL = with_verdicts("""
+SELECT referral_id, transaction_id, is_business_logic_valid FROM verdicts""")
+
+VALID_SUCCESSFUL_SQL = with_verdicts("""
+SELECT referral_id, transaction_id, num_reward_days FROM verdicts WHERE success""")
+
+VALID_UNREWARDED_SQL = with_clean(f"""
+SELECT r.referral_id, {sql.strip(sql.title('s.description'))} AS referral_status
+FROM refs r
+LEFT JOIN statuses s ON r.user_referral_status_id = s.id
+LEFT JOIN rewards w ON r.referral_reward_id = w.id
+LEFT JOIN txs t ON r.transaction_id = t.transaction_id
+WHERE {sql.strip(sql.title('s.description'))} IN ('Menunggu', 'Tidak Berhasil')
+  AND NOT coalesce(w.num_reward_days > 0, FALSE)""")
+
+VERDICT_FAILURE_REASONS_SQL = with_verdicts("""
+SELECT referral_id, transaction_id,
+       list_filter([CASE WHEN NOT status_successful THEN 'successful' END,
+                    CASE WHEN NOT has_reward THEN 'reward' END,
+                    CASE WHEN NOT has_transaction THEN 'transaction' END,
+                    CASE WHEN NOT is_paid THEN 'paid' END,
+                    CASE WHEN NOT is_new THEN 'new' END,
+                    CASE WHEN NOT same_month THEN 'same_month' END,
+                    CASE WHEN NOT membership_active THEN 'membership' END,
+                    CASE WHEN NOT referrer_active THEN 'referrer_active' END,
+                    CASE WHEN NOT reward_granted THEN 'granted' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM verdicts WHERE NOT is_business_logic_valid""")
+
+REFERRAL_VERDICT_STRICT_SQL = with_verdicts("""
+SELECT referral_id, transaction_id,
+       (success AND coalesce(transaction_at > referral_at, FALSE)) OR unrewarded AS is_business_logic_valid
+FROM verdicts""")
+
+INVALID_SCENARIOS_SQL = with_verdicts("""
+SELECT referral_id, transaction_id,
+       list_filter([CASE WHEN has_reward AND NOT status_successful THEN 'reward_without_success' END,
+                    CASE WHEN has_reward AND transaction_id IS NULL THEN 'reward_without_transaction' END,
+                    CASE WHEN is_paid AND NOT has_reward THEN 'paid_without_reward' END,
+                    CASE WHEN status_successful AND NOT has_reward THEN 'success_without_reward' END,
+                    CASE WHEN coalesce(transaction_at < referral_at, FALSE) THEN 'transaction_before_referral' END],
+                   lambda x: x IS NOT NULL) AS scenarios
+FROM verdicts""")
+
+DEDUP_AFTER_JOIN_SQL = with_verdicts("""
+SELECT referral_id, count(*) AS joined_rows, bool_or(is_business_logic_valid) AS is_business_logic_valid
+FROM verdicts GROUP BY referral_id""")
+
+VERDICT_COUNTS_SQL = with_verdicts("""
+SELECT CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) AS valid_count,
+       CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid_count,
+       CAST(count(*) AS BIGINT) AS total_count
+FROM verdicts""")
+
+_VALID_INVALID = """CAST(count(*) FILTER (WHERE is_business_logic_valid) AS BIGINT) AS valid_rows,
+       CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid_rows"""
+
+VERDICT_BY_STATUS_SQL = with_verdicts(f"""
+SELECT s_label AS referral_status, {_VALID_INVALID} FROM verdicts GROUP BY s_label""")
+
+VERDICT_BY_MONTH_SQL = with_verdicts(f"""
+SELECT strftime(referral_local, '%Y-%m') AS referral_month, {_VALID_INVALID}
+FROM verdicts GROUP BY 1""")
+
+REFERRER_VERDICTS_SQL = with_verdicts("""
+SELECT referrer_id, CAST(count(*) AS BIGINT) AS referral_rows,
+       CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid_rows
+FROM verdicts GROUP BY referrer_id""")
+
+HOMECLUB_VERDICTS_SQL = with_verdicts(f"""
+SELECT referrer_homeclub, {_VALID_INVALID} FROM verdicts GROUP BY referrer_homeclub""")
+
+REWARDED_DAYS_BY_MONTH_SQL = with_verdicts("""
+SELECT strftime(referral_local, '%Y-%m') AS referral_month, CAST(count(*) AS BIGINT) AS success_rows,
+       CAST(sum(num_reward_days) AS BIGINT) AS reward_days
+FROM verdicts WHERE success GROUP BY 1""")
+
+REWARD_BY_STATUS_SQL = with_clean("""
+SELECT s.description AS referral_status, CAST(count(*) AS BIGINT) AS referral_rows,
+       CAST(count(*) FILTER (WHERE w.num_reward_days > 0) AS BIGINT) AS rewarded_rows
+FROM refs r
+LEFT JOIN statuses s ON r.user_referral_status_id = s.id
+LEFT JOIN rewards w ON r.referral_reward_id = w.id
+GROUP BY 1""")
+
+REFERRALS_BY_SOURCE_CATEGORY_SQL = with_clean(f"""
+SELECT {sql.title('r.referral_source')} AS referral_source,
+       {sql.title(joins._CATEGORY)} AS referral_source_category, CAST(count(*) AS BIGINT) AS referral_rows
+FROM refs r LEFT JOIN leads d ON r.referee_id = d.lead_id
+GROUP BY 1, 2""")
+
+STATUS_BY_MONTH_SQL = with_clean("""
+SELECT strftime(timezone('UTC', referral_at), '%Y-%m') AS referral_month, user_referral_status_id,
+       CAST(count(*) AS BIGINT) AS referral_rows
+FROM refs GROUP BY 1, 2""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    The directory comes from ``spark.checkpoint.dir``; every executor must be
-    able to reach it, so no machine-local fallback is used.
+    The directory comes from ``spark.checkpoint.dir``, which every executor
+    must be able to reach. Only a local-mode session, whose one machine is the
+    whole cluster, gets a scratch folder of its own when the setting is unset.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        if not _is_local(spark):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="refmark-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
