@@ -183,7 +183,7 @@ def storage_numbers(cat: Catalog, table: str, id_col: str, start: int) -> DataFr
     per-file row counts, one row per file, are combined in one task.
     """
     df = cat.raw(table, with_position=True)
-    if cat.fmt != "parquet":
+    if cat.format_of(table) != "parquet":
         return number_rows(df, [F.col(POSITION)], position_block(), id_col, start)
     files = df.groupBy(F.col(f"{POSITION}.file").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)

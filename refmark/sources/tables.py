@@ -42,9 +42,12 @@ def storage_position(fmt: str = "parquet") -> Column:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row"),
         )
+    # Within a split rows are read in order; the id's low 33 bits count rows
+    # of the task, and splits of one file start at increasing byte offsets.
+    in_task = F.monotonically_increasing_id() % F.lit(1 << 33)
     return F.struct(
         F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias("row"),
+        (F.col("_metadata.file_block_start") * F.lit(1 << 24) + in_task).alias("row"),
     )
 
 
@@ -61,34 +64,62 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", with_position
     return df
 
 
+def _is_missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 class Catalog:
     """The named input tables of one folder.
 
-    DataFrames are created lazily and reused, so every job plans against the
-    same scans and Spark can reuse exchanges between them.
+    A table ``name`` is ``name.parquet`` or, failing that, ``name.csv`` (a
+    file or a folder of parts); ``fmt`` can pin one format. DataFrames are
+    created lazily and reused, so every job plans against the same scans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    FORMATS = ("parquet", "csv")
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "auto"):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
         self._cache: dict[tuple[str, bool], DataFrame] = {}
+        self._formats: dict[str, str] = {}
+
+    def format_of(self, name: str) -> str:
+        """The format table ``name`` is stored in; raises when it is absent."""
+        if name not in self._formats:
+            candidates = self.FORMATS if self.fmt == "auto" else (self.fmt,)
+            last = None
+            for fmt in candidates:
+                try:
+                    self._cache[(name, False)] = read_raw(self.spark, table_path(self.folder, name, fmt), fmt)
+                    self._formats[name] = fmt
+                    break
+                except AnalysisException as err:
+                    if not _is_missing_path(err):
+                        raise
+                    last = err
+            else:
+                raise last
+        return self._formats[name]
 
     def path(self, name: str) -> str:
-        return table_path(self.folder, name, self.fmt)
+        return table_path(self.folder, name, self.format_of(name))
 
     def raw(self, name: str, with_position: bool = False) -> DataFrame:
         key = (name, with_position)
         if key not in self._cache:
-            self._cache[key] = read_raw(self.spark, self.path(name), self.fmt, with_position)
+            fmt = self.format_of(name)
+            if key not in self._cache:
+                self._cache[key] = read_raw(self.spark, self.path(name), fmt, with_position)
         return self._cache[key]
 
     def exists(self, name: str) -> bool:
         try:
-            self.raw(name)
+            self.format_of(name)
             return True
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            if _is_missing_path(err):
                 return False
             raise
 

@@ -50,8 +50,8 @@ class FrozenLookups(Catalog):
     """
 
     def __init__(self, spark: SparkSession, folder: str, work_dir: str):
-        super().__init__(spark, folder)
-        base = Catalog(spark, folder)
+        super().__init__(spark, folder, "parquet")
+        base = Catalog(spark, folder, "parquet")
         self.users = _materialise(current_users(base), f"{work_dir}/current_users")
         self.leads = _materialise(current_leads(base), f"{work_dir}/current_leads")
         self.logs = _materialise(newest_logs(base), f"{work_dir}/newest_logs")
