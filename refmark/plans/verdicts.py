@@ -124,6 +124,18 @@ def verdict_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("referral_month").agg(*_count_valid())
 
 
+def verdict_by_source_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and invalid rows per title-cased source and Online/Offline category.
+
+    Shows which acquisition channel produces invalid rewards.
+    """
+    df = _rows(spark, folder)
+    return df.groupBy(
+        title_case("referral_source").alias("referral_source"),
+        title_case("referral_source_category").alias("referral_source_category"),
+    ).agg(*_count_valid())
+
+
 def referrer_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Referrers ranked by how many invalid referral rewards they produce."""
     df = _rows(spark, folder)
@@ -289,3 +301,8 @@ STATUS_BY_MONTH_SQL = with_clean("""
 SELECT strftime(timezone('UTC', referral_at), '%Y-%m') AS referral_month, user_referral_status_id,
        CAST(count(*) AS BIGINT) AS referral_rows
 FROM refs GROUP BY 1, 2""")
+
+VERDICT_BY_SOURCE_CATEGORY_SQL = with_verdicts(f"""
+SELECT {sql.title('referral_source')} AS referral_source, {sql.title('referral_source_category')} AS referral_source_category,
+       {_VALID_INVALID}
+FROM verdicts GROUP BY 1, 2""")
