@@ -172,8 +172,19 @@ def read_log_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def compact_log_state(spark: SparkSession, state_dir: str, table_dir: str) -> DataFrame:
+    """Write the state as a table with exactly one row per ``user_referral_id``.
+
+    Rows are hash-partitioned by the key before writing, so each key's row
+    sits in exactly one output file.
+    """
+    keyed = read_log_state(spark, state_dir)
+    keyed.repartition(F.col("user_referral_id")).write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
 def referral_logs_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each referral's newest grant-log state after the whole log arrived as a stream."""
     work = shared_dir(spark, "log-state")
     run_log_state_stream(spark, table_path(folder, "user_referral_logs"), f"{work}/state", f"{work}/checkpoint")
-    return read_log_state(spark, f"{work}/state")
+    return compact_log_state(spark, f"{work}/state", f"{work}/latest")
