@@ -160,6 +160,24 @@ def rewarded_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reward_days_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
+    """Reward days owed per referrer on validly successful referrals: the payout list."""
+    df = _rows(spark, folder).where("success")
+    return df.groupBy("referrer_id").agg(
+        F.count(F.lit(1)).alias("success_rows"),
+        F.sum("num_reward_days").cast("long").alias("reward_days"),
+    )
+
+
+def invalid_reward_exposure_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reward days carried by invalid rows per local referral month: the fraud exposure."""
+    df = _rows(spark, folder).where(~F.col("is_business_logic_valid") & F.col("has_reward"))
+    return df.groupBy(F.date_format("referral_local", "yyyy-MM").alias("referral_month")).agg(
+        F.count(F.lit(1)).alias("invalid_rewarded_rows"),
+        F.sum("num_reward_days").cast("long").alias("invalid_reward_days"),
+    )
+
+
 def reward_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Referral rows and rewarded rows per status description as stored."""
     cat = _catalog(spark, folder)
@@ -306,3 +324,12 @@ VERDICT_BY_SOURCE_CATEGORY_SQL = with_verdicts(f"""
 SELECT {sql.title('referral_source')} AS referral_source, {sql.title('referral_source_category')} AS referral_source_category,
        {_VALID_INVALID}
 FROM verdicts GROUP BY 1, 2""")
+
+REWARD_DAYS_BY_REFERRER_SQL = with_verdicts("""
+SELECT referrer_id, CAST(count(*) AS BIGINT) AS success_rows, CAST(sum(num_reward_days) AS BIGINT) AS reward_days
+FROM verdicts WHERE success GROUP BY referrer_id""")
+
+INVALID_REWARD_EXPOSURE_BY_MONTH_SQL = with_verdicts("""
+SELECT strftime(referral_local, '%Y-%m') AS referral_month, CAST(count(*) AS BIGINT) AS invalid_rewarded_rows,
+       CAST(sum(num_reward_days) AS BIGINT) AS invalid_reward_days
+FROM verdicts WHERE NOT is_business_logic_valid AND has_reward GROUP BY 1""")

@@ -9,7 +9,7 @@ import shutil
 
 import pytest
 
-from refmark.plans import enrich, profiling, quality, report, verdicts
+from refmark.plans import enrich, joins, profiling, quality, report, verdicts
 from refmark.plans.cleaned import _catalog
 
 
@@ -76,3 +76,23 @@ def test_fixed_lookups_are_broadcast(spark, small):
     cat = _catalog(spark, small)
     plan = _plan(enrich.join_reward(enrich.join_status(enrich.cleaned(cat, "user_referrals"), cat), cat))
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_report_numbering_never_funnels_rows_into_one_task(spark, small):
+    plan = _plan(report.referral_report(spark, small))
+    single = plan.count("Exchange SinglePartition")
+    assert single == 1
+    # The one single-partition window runs over per-block row counts only.
+    assert "Window [sum(_n" in plan
+    assert "Window [row_number()" in plan and "[_blk" in plan
+
+
+def test_shuffled_lookups_spread_null_keys(spark, small):
+    plan = joins.referral_enriched(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    for key in ("_jk_referral_id", "_jk_transaction_id", "_jk_referrer_id", "_jk_referee_id"):
+        assert key in plan, key
+
+
+def test_unused_lookups_are_pruned_from_the_plan(spark, small):
+    plan = verdicts.verdict_counts(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lead_log" not in plan
