@@ -26,6 +26,7 @@ def left_lookup(
     spread_by: Sequence[str] = (),
     broadcast_max_rows: int | None = None,
     null_safe: bool = False,
+    broadcast: bool = False,
 ) -> DataFrame:
     """``fact`` left-joined to ``lookup`` on ``fact_key = lookup_key``.
 
@@ -41,12 +42,14 @@ def left_lookup(
       one task; an extra ``IS NOT NULL`` condition keeps the placeholders from
       matching anything.
     - ``null_safe=True`` matches null to null instead.
+    - ``broadcast=True`` broadcasts the lookup without a check; callers use it
+      only after proving the lookup's size themselves.
     """
     if null_safe:
         joined = fact.join(lookup, fact[fact_key].eqNullSafe(lookup[lookup_key]), "left")
         return joined.drop(lookup[lookup_key])
 
-    if broadcast_max_rows is not None and fits_broadcast(lookup, broadcast_max_rows):
+    if broadcast or (broadcast_max_rows is not None and fits_broadcast(lookup, broadcast_max_rows)):
         joined = fact.join(F.broadcast(lookup), fact[fact_key] == lookup[lookup_key], "left")
         return joined.drop(lookup[lookup_key])
 

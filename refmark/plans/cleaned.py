@@ -8,8 +8,9 @@ unparseable values stay, as nulls where a cast fails.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -52,27 +53,38 @@ CAST_SPECS = {
 }
 
 
-def cast_column(df: DataFrame, name: str, spec: CastSpec):
-    """The cleaned expression for one column under ``spec``."""
-    dtype = df.schema[name].dataType
+def _kind(name: str, spec: CastSpec) -> str:
+    for kind, names in (("id", spec.ids), ("instant", spec.instants), ("flag", spec.flags), ("date", spec.dates)):
+        if name in names:
+            return kind
+    return "text"
+
+
+@lru_cache(maxsize=4096)
+def _cleaned_expr(name: str, kind: str, dtype: str, session_key: int) -> Column:
+    """The cleaned expression for a column; built once per session and reused.
+
+    Column expressions are immutable, so jobs that clean the same tables
+    repeatedly share them instead of rebuilding them for every query.
+    """
     raw = F.col(name)
-    if name in spec.ids:
-        c = raw.cast("long") if isinstance(dtype, IntegralType) else parse_id(missing_to_null(name))
-    elif isinstance(dtype, StringType):
+    if kind == "id":
+        c = raw.cast("long") if dtype == "integral" else parse_id(missing_to_null(name))
+    elif dtype == "string":
         text = missing_to_null(name)
-        if name in spec.instants:
-            c = parse_instant(text)
-        elif name in spec.flags:
-            c = parse_flag(text)
-        elif name in spec.dates:
-            c = parse_date(text)
-        else:
-            c = text
+        c = {"instant": parse_instant, "flag": parse_flag, "date": parse_date}.get(kind, lambda t: t)(text)
     else:
         c = raw
     return c.alias(name)
 
 
+def cast_column(df: DataFrame, name: str, spec: CastSpec) -> Column:
+    """The cleaned expression for one column under ``spec``."""
+    dtype = df.schema[name].dataType
+    dtype_name = "integral" if isinstance(dtype, IntegralType) else "string" if isinstance(dtype, StringType) else "other"
+    return _cleaned_expr(name, _kind(name, spec), dtype_name, id(df.sparkSession))
+
+
 def clean(df: DataFrame, table: str) -> DataFrame:
     """All columns of ``table`` cleaned under its cast spec, in stored order."""
     spec = CAST_SPECS[table]

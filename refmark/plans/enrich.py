@@ -88,14 +88,26 @@ def leads(cat: Catalog) -> DataFrame:
     )
 
 
+FIXED_LOOKUPS = ("user_referral_statuses", "referral_rewards")
+
+
+def small_lookup(cat: Catalog, table: str) -> bool:
+    """True when a fixed lookup has at most ``LOOKUP_BROADCAST_ROWS`` rows.
+
+    Both fixed lookups are counted in one job, at most that many rows each.
+    Cleaning never adds rows, so the bound holds for the cleaned lookup too.
+    """
+    return cat.within_rows(FIXED_LOOKUPS, LOOKUP_BROADCAST_ROWS)[table]
+
+
 def join_status(df: DataFrame, cat: Catalog, with_position: bool = False) -> DataFrame:
     return left_lookup(df, statuses(cat, with_position), "user_referral_status_id", "_status_key",
-                       broadcast_max_rows=LOOKUP_BROADCAST_ROWS)
+                       spread_by=SPREAD_BY, broadcast=small_lookup(cat, "user_referral_statuses"))
 
 
 def join_reward(df: DataFrame, cat: Catalog, with_position: bool = False) -> DataFrame:
     return left_lookup(df, rewards(cat, with_position), "referral_reward_id", "_reward_key",
-                       broadcast_max_rows=LOOKUP_BROADCAST_ROWS)
+                       spread_by=SPREAD_BY, broadcast=small_lookup(cat, "referral_rewards"))
 
 
 def join_grant_log(df: DataFrame, cat: Catalog) -> DataFrame:

@@ -7,9 +7,11 @@ jobs clean and cast text themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 from pyspark.errors import AnalysisException
 
 # The seven inputs of the referral programme, in the order they are profiled.
@@ -51,14 +53,48 @@ def storage_position(fmt: str = "parquet") -> Column:
     )
 
 
+# Schemas of local tables, keyed by session, path and the size and modification
+# time of every file; a changed file gives a new key, so a stale schema is never used.
+_LOCAL_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _local_signature(path: str) -> tuple | None:
+    """Sizes and modification times of a local file or folder; None for other paths."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path.removeprefix("file://").removeprefix("file:")
+    try:
+        st = os.stat(local)
+    except OSError:
+        return None
+    if not os.path.isdir(local):
+        return (local, st.st_size, st.st_mtime_ns)
+    entries = []
+    for entry in os.scandir(local):
+        info = entry.stat()
+        entries.append((entry.name, info.st_size, info.st_mtime_ns))
+    return (local, st.st_mtime_ns, tuple(sorted(entries)))
+
+
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
-    """One table as stored, optionally with its storage position as ``_pos``."""
+    """One table as stored, optionally with its storage position as ``_pos``.
+
+    Reading a schema launches a small Spark job; for local inputs whose files
+    have not changed the schema read before is reused.
+    """
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        reader = spark.read
     elif fmt == "csv":
-        df = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=False).csv(path)
+        reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=False)
     else:
         raise ValueError(f"unsupported input format: {fmt}")
+    signature = _local_signature(path)
+    key = (id(spark), fmt, signature)
+    if signature is not None and key in _LOCAL_SCHEMAS:
+        reader = reader.schema(_LOCAL_SCHEMAS[key])
+    df = reader.parquet(path) if fmt == "parquet" else reader.csv(path)
+    if signature is not None:
+        _LOCAL_SCHEMAS.setdefault(key, df.schema)
     if with_position:
         df = df.withColumn(POSITION, storage_position(fmt))
     return df
@@ -84,6 +120,7 @@ class Catalog:
         self.fmt = fmt
         self._cache: dict[tuple[str, bool], DataFrame] = {}
         self._formats: dict[str, str] = {}
+        self._fits: dict[tuple[str, int], bool] = {}
 
     def format_of(self, name: str) -> str:
         """The format table ``name`` is stored in; raises when it is absent."""
@@ -126,6 +163,24 @@ class Catalog:
     def present(self, names=TABLE_NAMES) -> list[str]:
         return [n for n in names if self.exists(n)]
 
+    def within_rows(self, names, max_rows: int) -> dict[str, bool]:
+        """Whether each table has at most ``max_rows`` rows, checked in one Spark job.
+
+        Each table contributes at most ``max_rows + 1`` rows to the check, so
+        its cost is bounded whatever the table's size. Results are kept for the
+        life of the catalog.
+        """
+        wanted = [n for n in names if (n, max_rows) not in self._fits]
+        if wanted:
+            parts = [self.raw(n).limit(max_rows + 1).select(F.lit(n).alias("t")) for n in wanted]
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionByName(part)
+            counts = union.agg(*[F.count_if(F.col("t") == n).alias(f"c{i}") for i, n in enumerate(wanted)]).first()
+            for i, n in enumerate(wanted):
+                self._fits[(n, max_rows)] = counts[f"c{i}"] <= max_rows
+        return {n: self._fits[(n, max_rows)] for n in names}
+
 
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Render booleans as ``True``/``False``, as the report's readers expect."""
