@@ -13,6 +13,7 @@ def latest_per_key(
     key: str,
     order: Sequence[Column],
     payload: Sequence[str],
+    earliest: bool = False,
 ) -> DataFrame:
     """One row per distinct ``key``: the row whose ``order`` values are greatest.
 
@@ -22,8 +23,11 @@ def latest_per_key(
     shuffle, so a key holding a large share of the rows costs one row per task
     on the wire rather than all of its rows in one task.
 
-    Returns ``key`` followed by ``payload``, taken from the winning row.
+    Returns ``key`` followed by ``payload``, taken from the winning row. With
+    ``earliest`` the row whose ``order`` values are smallest wins instead (and
+    there null sorts first).
     """
     order_fields = [c.alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.max(F.struct(*order_fields, *[F.col(p) for p in payload])).alias("_best")
+    pick = F.min if earliest else F.max
+    best = pick(F.struct(*order_fields, *[F.col(p) for p in payload])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{p}").alias(p) for p in payload])

@@ -164,3 +164,14 @@ def test_missing_input_stops_the_report(spark, programme, scratch):
         shutil.copy(f"{programme}/{name}.parquet", f"{scratch}/{name}.parquet")
     with pytest.raises(ValueError, match="user_referral_statuses is absent"):
         report.referral_report(spark, scratch)
+
+
+def test_report_options_keep_one_row_per_referral_and_apply_the_strict_rule(spark, programme):
+    rows = report.referral_report(spark, programme, dedup=True, strict=True).collect()
+    assert len(rows) == len(CASES)
+    assert sorted(r.referral_details_id for r in rows) == list(range(101, 101 + len(CASES)))
+    by_name = {r.referral_id: r for r in rows}
+    # The first stored payment row of the shared payment is the paid one.
+    assert by_name["shared_payment"].transaction_status == "Paid"
+    assert by_name["paid_before"].is_business_logic_valid is False
+    assert by_name["ok"].is_business_logic_valid is True
