@@ -97,7 +97,8 @@ def small_lookup(cat: Catalog, table: str) -> bool:
     Both fixed lookups are counted in one job, at most that many rows each.
     Cleaning never adds rows, so the bound holds for the cleaned lookup too.
     """
-    return cat.within_rows(FIXED_LOOKUPS, LOOKUP_BROADCAST_ROWS)[table]
+    present = [t for t in FIXED_LOOKUPS if t == table or cat.exists(t)]
+    return cat.within_rows(present, LOOKUP_BROADCAST_ROWS)[table]
 
 
 def join_status(df: DataFrame, cat: Catalog, with_position: bool = False) -> DataFrame:

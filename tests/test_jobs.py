@@ -96,3 +96,10 @@ def test_shuffled_lookups_spread_null_keys(spark, small):
 def test_unused_lookups_are_pruned_from_the_plan(spark, small):
     plan = verdicts.verdict_counts(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "lead_log" not in plan
+
+
+def test_status_join_needs_only_its_own_lookup(spark, small, scratch):
+    for name in ("user_referrals", "user_referral_statuses"):
+        shutil.copy(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    got = joins.referral_status_join(spark, scratch).count()
+    assert got == spark.read.parquet(f"{small}/user_referrals.parquet").count()
