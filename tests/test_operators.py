@@ -136,3 +136,36 @@ def test_column_stats_bounds_are_code_point_order_and_sample_skips_missing(spark
         "_pos", F.struct(F.lit("f").alias("file"), F.col("r").alias("row"))).drop("r")
     s = column_stats(spark, [("t", df)]).collect()[0]
     assert (s.min_value, s.max_value, s.sample_value, s.distinct_count, s.null_count) == ("10", "b", "9", 4, 3)
+
+
+def test_left_lookup_splits_a_hot_key_and_keeps_every_row(spark):
+    # A third of the fact rows share one key; adaptive execution must split it.
+    rows = [(i, "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"k{i % 50}")) for i in range(30000)]
+    facts = spark.createDataFrame(rows, "fid long, key string").repartition(8)
+    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(50)], "lk string, v string")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(facts, lookup, "key", "lk", spread_by=["fid"])
+        rows_out = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    values = [r["v"] for r in rows_out]
+    assert len(values) == 30000
+    assert values.count("H") == 10000
+    assert values.count(None) == 10000
+    assert "SortMergeJoin(skew=true)" in plan
