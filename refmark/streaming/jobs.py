@@ -45,8 +45,8 @@ class FrozenLookups(Catalog):
     """A catalog whose reduced history tables were written once for the whole run.
 
     A stream-static join re-runs its static side in every micro-batch; writing
-    the current member, lead and grant-log rows once keeps that per-batch cost
-    at a scan of the already reduced tables.
+    the current member, lead and grant-log rows and the cleaned payments once
+    keeps that per-batch cost at a scan of already reduced, typed tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, work_dir: str):
@@ -55,6 +55,7 @@ class FrozenLookups(Catalog):
         self.users = _materialise(current_users(base), f"{work_dir}/current_users")
         self.leads = _materialise(current_leads(base), f"{work_dir}/current_leads")
         self.logs = _materialise(newest_logs(base), f"{work_dir}/newest_logs")
+        self.payments = _materialise(enrich.transactions(base), f"{work_dir}/payments")
 
 
 def _enrich_stream(refs: DataFrame, lookups: FrozenLookups) -> DataFrame:
@@ -64,7 +65,7 @@ def _enrich_stream(refs: DataFrame, lookups: FrozenLookups) -> DataFrame:
     logs = lookups.logs.select(F.col("user_referral_id").alias("_log_key"),
                                F.col("created_at").alias("reward_granted_at"), "is_reward_granted")
     df = enrich.left_lookup(df, logs, "referral_id", "_log_key", spread_by=enrich.SPREAD_BY)
-    df = enrich.join_transaction(df, lookups)
+    df = enrich.left_lookup(df, lookups.payments, "transaction_id", "_tx_key", spread_by=enrich.SPREAD_BY)
     users = lookups.users.select(
         F.col("user_id").alias("_user_key"),
         F.col("name").alias("referrer_name"),
