@@ -9,7 +9,7 @@ so the whole profile is one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refmark.operators.profile import approx_distinct, column_stats, missing_spellings
@@ -45,12 +45,15 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return stats.orderBy(table_rank[F.col("table_name")], "ordinal").select(*PROFILE_COLUMNS)
 
 
-def write_profile(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Write the profile as one CSV file with a header.
+def write_profile(spark: SparkSession, folder: str, out_path: str) -> dict[str, int]:
+    """Write the profile as one CSV file with a header; return how many columns it covers.
 
     The profile has one row per input column, so a single ordered part is small.
     """
-    write_csv(profile_report(spark, folder), out_path, single_file=True)
+    seen = Observation("profile")
+    profile = profile_report(spark, folder).observe(seen, F.count(F.lit(1)).alias("profiled_columns"))
+    write_csv(profile, out_path, single_file=True)
+    return {k: int(v) for k, v in seen.get.items()}
 
 
 def profile_table(spark: SparkSession, folder: str, table: str = "user_referrals") -> DataFrame:

@@ -14,7 +14,16 @@ from refmark.plans.cleaned import _catalog
 
 
 def test_run_jobs_writes_profile_then_report(spark, small, scratch):
-    report.run_jobs(spark, small, scratch)
+    summary = report.run_jobs(spark, small, scratch)
+    counts = verdicts.verdict_counts(spark, small).first()
+    assert summary == {"profiled_columns": 44, "report_rows": counts.total_count,
+                       "valid_rows": counts.valid_count, "invalid_rows": counts.invalid_count}
+    parts = sorted(glob.glob(f"{scratch}/referral_report.csv/part-*.csv"))
+    ids_in_file_order = []
+    for part in parts:
+        with open(part, newline="") as fh:
+            ids_in_file_order += [int(r["referral_details_id"]) for r in csv.DictReader(fh)]
+    assert ids_in_file_order == list(range(101, 101 + counts.total_count))
     profile_parts = glob.glob(f"{scratch}/data_profiling.csv/part-*.csv")
     assert len(profile_parts) == 1
     with open(profile_parts[0], newline="") as fh:
