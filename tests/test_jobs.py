@@ -112,3 +112,19 @@ def test_status_join_needs_only_its_own_lookup(spark, small, scratch):
         shutil.copy(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
     got = joins.referral_status_join(spark, scratch).count()
     assert got == spark.read.parquet(f"{small}/user_referrals.parquet").count()
+
+
+def test_quarantine_holds_exactly_the_rows_with_a_bad_value(spark, odd, scratch):
+    import duckdb
+
+    from refmark.plans import sql_common as sql
+
+    quality.bad_values(_catalog(spark, odd), scratch).collect()
+    kinds = {"instant": sql.instant, "id": sql.ident, "date": sql.date, "flag": sql.flag}
+    con = duckdb.connect()
+    for table, checks in quality.CHECKED_COLUMNS.items():
+        bad = " OR ".join(
+            f"(NOT {sql.missing(c)} AND {kinds[k](f'CAST({c} AS VARCHAR)')} IS NULL)" for c, k in checks
+        )
+        expected = con.sql(f"SELECT count(*) FROM read_parquet('{odd}/{table}.parquet') WHERE {bad}").fetchall()[0][0]
+        assert spark.read.parquet(f"{scratch}/{table}").count() == expected, table
