@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refmark.functions.cleaning import is_missing
@@ -34,24 +34,47 @@ def column_list(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) ->
 def value_counts(tables: Sequence[tuple[str, DataFrame]], with_position: bool = False) -> DataFrame:
     """One row per table, column and distinct raw text (null included).
 
-    ``n`` counts its rows; ``first_pos`` is the earliest storage position that
-    holds it when ``with_position`` is set (the tables must carry ``_pos``).
+    ``n`` counts its rows; ``first_pos`` is the earliest storage position (as
+    a ``_order`` long) that holds it when ``with_position`` is set (the tables
+    must carry ``_pos``).
     Integers and other typed columns are profiled as their text.
     """
     longs = []
     for name, df in tables:
         cols = profiled_columns(df)
-        ids = [POSITION] if with_position else []
+        ids = []
+        if with_position:
+            df = with_storage_order(df)
+            ids = ["_order"]
         text = df.select(*ids, *[F.col(c).cast("string").alias(c) for c in cols])
         long = text.unpivot(ids, cols, "column_name", "value").withColumn("table_name", F.lit(name))
         longs.append(long)
     rows = reduce(DataFrame.unionByName, longs)
     aggs = [F.count(F.lit(1)).alias("n")]
     if with_position:
-        aggs.append(F.min(POSITION).alias("first_pos"))
+        aggs.append(F.min("_order").alias("first_pos"))
     return rows.groupBy("table_name", "column_name", "value").agg(*aggs)
 
 
+# Bits of a storage order that number rows inside one file; the file's rank
+# takes the bits above them.
+_ROW_BITS = 40
+
+
+def with_storage_order(df: DataFrame) -> DataFrame:
+    """Add ``_order``: the row's storage position as one long, file rank then row.
+
+    Files are ranked by name over the distinct file paths, one row per file. A
+    long, unlike the ``(file, row)`` struct, keeps the per-value aggregation's
+    buffers numeric, so Spark aggregates by hashing instead of sorting.
+    """
+    files = df.select(F.col(f"{POSITION}.file").alias("_file")).distinct()
+    ranked = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_rank"))
+    joined = df.join(ranked, df[f"{POSITION}.file"] == ranked["_file"], "left")
+    order = F.shiftleft(F.col("_rank").cast("long"), _ROW_BITS) + F.col(f"{POSITION}.row")
+    return joined.withColumn("_order", order).drop("_file", "_rank")
+
+
 def _percent(part: Column, total: Column) -> Column:
     """part / total x 100 as a double, rounded to 2 places with halves to even; 0 when empty.
 
