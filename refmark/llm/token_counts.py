@@ -16,27 +16,18 @@ from refmark.llm.pieces import PieceTable, distinct, load_tokenizer, read_defini
 from refmark.llm.staging import bounded_batches, read_table
 from refmark.llm.words import split_words, text_bytes
 
-# The table of frequent pieces is built from this many texts and holds at most
-# this many pieces (10 bytes each). It only saves work; counts don't depend on it.
-SAMPLE_TEXTS = 2000
+# The table of frequent pieces is built from this many texts of at most so many
+# bytes, and holds at most this many pieces (12 bytes each). It only saves work;
+# counts don't depend on it.
+SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 1 << 15
 TABLE_SIZE = 1 << 16
 # Pieces a worker remembers before it starts anew.
 CACHE_SIZE = 1 << 23
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _workers: dict[int, tuple] = {}
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-    for batch in batches:
-        data, _ = text_bytes(batch.column(0))
-        seen.update(_WORD.findall(data.tobytes()))
-        if len(seen) > 8 * TABLE_SIZE:
-            seen = Counter(dict(seen.most_common(TABLE_SIZE)))
-    yield pa.RecordBatch.from_pydict({"piece": pa.array([k for k, _ in seen.most_common(TABLE_SIZE)], pa.binary())})
-
-
 def piece_lengths(tokenizer, pieces: list[str]) -> np.ndarray:
     encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
     return np.fromiter((len(e) for e in encoded), np.uint32, len(pieces))
@@ -44,8 +35,10 @@ def piece_lengths(tokenizer, pieces: list[str]) -> np.ndarray:
 
 def frequent_lengths(docs: DataFrame, text: str, definition: str) -> PieceTable:
     """Token counts of the pieces most frequent in a bounded sample of ``docs``."""
-    sample = docs.select(F.concat(text, F.lit("\n")).alias("t")).limit(SAMPLE_TEXTS).coalesce(1)
-    pieces = [row.piece.decode("utf-8", "replace") for row in sample.mapInArrow(_frequent, "piece binary").collect()]
+    seen = Counter()
+    for row in docs.select(text).where(F.octet_length(text) <= SAMPLE_BYTES).take(SAMPLE_TEXTS):
+        seen.update(_WORD.findall(row[0]))
+    pieces = [piece for piece, _ in seen.most_common(TABLE_SIZE)]
     hashes, places, _ = distinct(split_words(pa.array(pieces, pa.string()), lower=False).hashes)
     return PieceTable(hashes, piece_lengths(load_tokenizer(definition), [pieces[i] for i in places]))
 
