@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     star = crowded.where("id != hub.id").where(_likely("hub", percent)).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
     links = kept(confirmed(star, texts, width, percent))
 
+    groups = components(links)
     for best_only in (True, False):
-        groups = components(links)
         tagged = crowded.drop("hub").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         per_group = tagged.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         split = (per_group.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups"))
@@ -163,9 +163,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                      .agg(F.min(F.struct(different.alias("d"), "id")).alias("best")).select(F.col("best.id").alias("a"), "b"))
         else:
             apart = apart.select(F.col("id").alias("a"), F.col("other.id").alias("b"))
-        links = kept(links.union(confirmed(apart, texts, width, percent)))
+        new = kept(confirmed(apart, texts, width, percent))
+        if not new.isEmpty():
+            links = kept(links.union(new))
+            groups = components(links)
 
-    found = classes.select("set_a", "set_b", F.col("first.id").alias("id")).join(components(links), "id", "left")
+    found = classes.select("set_a", "set_b", F.col("first.id").alias("id")).join(groups, "id", "left")
     found = found.select(F.bitwise_not("set_a").alias("_a"), F.bitwise_not("set_b").alias("_b"), F.coalesce("component", "id").alias("component"))
     return (
         sketches.select("id", "n_shingles", F.bitwise_not("set_a").alias("_a"), F.bitwise_not("set_b").alias("_b")).join(found, ["_a", "_b"], "left")

@@ -30,11 +30,19 @@ def kept(df: DataFrame) -> DataFrame:
     Later steps read the same rows in the same partitions even after executors
     are lost. Spark removes the files once nothing refers to them, if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+
+    What Spark infers about the columns is not carried over: over many rounds
+    of joins those constraints would outgrow the driver's memory.
     """
-    context = df.sparkSession.sparkContext
+    spark, inferring = df.sparkSession, "spark.sql.constraintPropagation.enabled"
+    context, before = spark.sparkContext, spark.conf.get(inferring)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
-    return df.checkpoint()
+        context.setCheckpointDir(shared_dir(spark, "checkpoints"))
+    spark.conf.set(inferring, "false")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(inferring, before)
 
 
 # Rows of a few numbers or short names each that may be broadcast.
