@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refmark.llm.staging import kept
+from refmark.llm.staging import stored
 
 
 def join_least(rows: DataFrame, least: DataFrame, key: str) -> DataFrame:
@@ -29,14 +29,14 @@ def components(links: DataFrame) -> DataFrame:
     links of an id to itself are ignored.
     """
     pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs, before = kept(pairs.distinct()), None
+    pairs, before = stored(pairs.distinct()), None
     while True:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = join_least(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = join_least(large, low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        pairs = kept(small.union(low.select("a", F.col("m").alias("b"))).distinct())
+        pairs = stored(small.union(low.select("a", F.col("m").alias("b"))).distinct())
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refmark.llm.components import components, join_least
-from refmark.llm.staging import beside, bounded_batches, kept, read_table
+from refmark.llm.staging import beside, bounded_batches, read_table, stored
 from refmark.llm.words import mix, pair, split_words
 
 # 128 minima in 32 bands of 4: two documents at similarity 0.8 share no band
@@ -83,7 +83,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` whose full shingle sets are at least ``percent`` % alike."""
-    pairs = kept(pairs.select("a", "b").distinct())
+    pairs = stored(pairs.select("a", "b").distinct())
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "grams"])
 
     wanted = docs.join(beside(ids), "id", "left_semi")
-    grams = kept(wanted.mapInArrow(sets, "id bigint, grams binary").dropDuplicates(["id"]))
+    grams = stored(wanted.mapInArrow(sets, "id bigint, grams binary").dropDuplicates(["id"]))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,16 +135,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     """
     bounded_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = kept(sketch(texts, width))
+    sketches = stored(sketch(texts, width))
     own = ("id", "n_shingles", "bits_a", "bits_b")
-    classes = kept(sketches.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b")
+    classes = stored(sketches.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b")
                    .agg(F.min(F.struct(*own, "bands")).alias("first")))
     entries = classes.select("first.*").select(*own, F.explode("bands").alias("bucket"))
     hubs = (entries.groupBy("bucket").agg(F.min(F.struct(*own)).alias("hub"), F.max("id").alias("last"))
             .where("hub.id < last").drop("last"))
-    crowded = kept(join_least(entries, hubs, "bucket"))
+    crowded = stored(join_least(entries, hubs, "bucket"))
     star = crowded.where("id != hub.id").where(_likely("hub", percent)).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
-    links = kept(confirmed(star, texts, width, percent))
+    links = stored(confirmed(star, texts, width, percent))
 
     groups = components(links)
     for best_only in (True, False):
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         per_group = tagged.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         split = (per_group.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups"))
                  .where("groups > 1").drop("groups"))
-        mixed = kept(join_least(tagged, split, "bucket"))
+        mixed = stored(join_least(tagged, split, "bucket"))
         rest = mixed.where("component != main").select("bucket", F.struct(*own, "component").alias("other"))
         apart = (mixed.join(rest, "bucket").where("component != other.component").where("component = main or id < other.id")
                  .where(_likely("other", percent)))
@@ -163,9 +163,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                      .agg(F.min(F.struct(different.alias("d"), "id")).alias("best")).select(F.col("best.id").alias("a"), "b"))
         else:
             apart = apart.select(F.col("id").alias("a"), F.col("other.id").alias("b"))
-        new = kept(confirmed(apart, texts, width, percent))
+        new = stored(confirmed(apart, texts, width, percent))
         if not new.isEmpty():
-            links = kept(links.union(new))
+            links = stored(links.union(new))
             groups = components(links)
 
     found = classes.select("set_a", "set_b", F.col("first.id").alias("id")).join(groups, "id", "left")

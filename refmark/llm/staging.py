@@ -30,19 +30,23 @@ def kept(df: DataFrame) -> DataFrame:
     Later steps read the same rows in the same partitions even after executors
     are lost. Spark removes the files once nothing refers to them, if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-
-    What Spark infers about the columns is not carried over: over many rounds
-    of joins those constraints would outgrow the driver's memory.
     """
-    spark, inferring = df.sparkSession, "spark.sql.constraintPropagation.enabled"
-    context, before = spark.sparkContext, spark.conf.get(inferring)
+    context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(spark, "checkpoints"))
-    spark.conf.set(inferring, "false")
-    try:
-        return df.checkpoint()
-    finally:
-        spark.conf.set(inferring, before)
+        context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table in the shared folder and read back.
+
+    For steps that repeat: a checkpoint remembers how its rows are partitioned
+    under every name they had, which doubles with each round of joins until
+    planning outgrows the driver; a table starts afresh.
+    """
+    path = shared_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Rows of a few numbers or short names each that may be broadcast.
