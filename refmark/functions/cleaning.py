@@ -32,6 +32,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _all_of(c: Column, pattern: str) -> Column:
+    """Whether ``pattern`` covers the whole text; ``$`` alone would let a final line break pass."""
+    return F.regexp_extract(c, pattern, 0) == c
+
+
 def sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -77,7 +82,7 @@ def parse_id(c: Column | str) -> Column:
     """A numeral with integral value (``2``, ``2.0``) as a long; anything else null."""
     c = _col(c).cast("string")
     digits = F.regexp_extract(c, INTEGRAL_NUMERAL, 1)
-    return F.when(c.rlike(INTEGRAL_NUMERAL), digits.try_cast("long"))
+    return F.when(_all_of(c, INTEGRAL_NUMERAL), digits.try_cast("long"))
 
 
 def parse_instant(c: Column | str) -> Column:
@@ -88,13 +93,13 @@ def parse_instant(c: Column | str) -> Column:
     """
     c = _col(c)
     with_zone = F.when(c.rlike(HAS_OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
+    return F.when(_all_of(c, ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 
 def parse_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; impossible dates and other text give null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
+    return F.when(_all_of(c, ISO_DATE), c.try_cast("date"))
 
 
 def reward_days(c: Column | str) -> Column:

@@ -41,6 +41,9 @@ def left_lookup(
       ``spread_by``, so a table whose key is often null is not funnelled into
       one task; an extra ``IS NOT NULL`` condition keeps the placeholders from
       matching anything.
+    - The keys are joined with a prefix on both sides. A lookup that was grouped
+      by its key is then shuffled anew, without which Spark can't split the rows
+      of a very frequent key.
     - ``null_safe=True`` matches null to null instead.
     - ``broadcast=True`` broadcasts the lookup without a check; callers use it
       only after proving the lookup's size themselves.
@@ -57,7 +60,7 @@ def left_lookup(
     join_key = "_jk_" + fact_key
     salted = fact.withColumn(
         join_key,
-        F.coalesce(F.col(fact_key).cast("string"), F.concat(F.lit(_NULL_PREFIX), spread.cast("string"))),
+        F.coalesce(F.concat(F.lit("="), F.col(fact_key).cast("string")), F.concat(F.lit(_NULL_PREFIX), spread.cast("string"))),
     )
-    cond = (salted[join_key] == lookup[lookup_key].cast("string")) & salted[fact_key].isNotNull()
+    cond = (salted[join_key] == F.concat(F.lit("="), lookup[lookup_key].cast("string"))) & salted[fact_key].isNotNull()
     return salted.join(lookup, cond, "left").drop(lookup[lookup_key]).drop(join_key)

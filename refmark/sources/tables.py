@@ -44,12 +44,14 @@ def storage_position(fmt: str = "parquet") -> Column:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row"),
         )
-    # Within a split rows are read in order; the id's low 33 bits count rows
-    # of the task, and splits of one file start at increasing byte offsets.
+    # Within a split rows are read in order, and the id's low 33 bits count them.
+    # A row takes a byte at least, so the split's first byte plus the row's count
+    # stays below the next split's first byte. (A task reads other splits besides
+    # only when they are the last of their files.)
     in_task = F.monotonically_increasing_id() % F.lit(1 << 33)
     return F.struct(
         F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 24) + in_task).alias("row"),
+        (F.col("_metadata.file_block_start") + in_task).alias("row"),
     )
 
 

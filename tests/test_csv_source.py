@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 
-from refmark.plans import cleaned, profiling, verdicts
-from refmark.sources.tables import TABLE_NAMES, Catalog
+from refmark.functions.cleaning import parse_date, parse_id, parse_instant
+from refmark.operators.profile import column_stats
+from refmark.plans import cleaned, profiling, quality, verdicts
+from refmark.sources.tables import TABLE_NAMES, Catalog, read_raw
 
 from conftest import rows_of
 
@@ -36,3 +38,35 @@ def test_csv_folder_profiles_and_numbers_in_file_order(spark, odd, scratch):
     stored = pq.read_table(f"{odd}/user_referrals.parquet").column("referral_id").to_pylist()
     assert [r.referral_id for r in ids] == stored
     assert ids[0].referral_details_id == 101 and ids[-1].referral_details_id == 100 + len(stored)
+
+
+def test_first_value_does_not_depend_on_how_files_are_split(spark, scratch):
+    for part, first in (("a", "A"), ("b", "B")):
+        rows = [""] * 30_000 + [first] + [f"{part}{i}" for i in range(5_000)]
+        with open(f"{scratch}/{part}.csv", "w") as file:
+            file.write("id,value\n" + "".join(f"{i},{v}\n" for i, v in enumerate(rows)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "100k", "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            table = read_raw(spark, scratch, "csv", with_position=True)
+            sample = {r.column_name: r.sample_value for r in column_stats(spark, [("t", table)]).collect()}
+            assert sample == {"id": "0", "value": "A"}, size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_orphans_with_decimal_lookup_ids(spark, odd, scratch):
+    _as_csv(odd, scratch)
+    expected = rows_of(quality.orphan_references(spark, odd))
+    for name in ("user_referral_statuses", "referral_rewards"):
+        table = pq.read_table(f"{odd}/{name}.parquet")
+        at = table.column_names.index("id")
+        table = table.set_column(at, "id", [[f"{i}.0" for i in table.column("id").to_pylist()]])
+        pacsv.write_csv(table, f"{scratch}/{name}.csv")
+    assert rows_of(quality.orphan_references(spark, scratch)) == expected
+
+
+def test_a_final_line_break_is_no_part_of_a_value(spark):
+    row = spark.createDataFrame([("2025-01-02T03:04:05Z\n", "2025-01-02\n", "7\n")], "t string, d string, i string")
+    assert tuple(row.select(parse_instant("t"), parse_date("d"), parse_id("i")).first()) == (None, None, None)

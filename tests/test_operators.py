@@ -155,7 +155,8 @@ def test_left_lookup_splits_a_hot_key_and_keeps_every_row(spark):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        joined = left_lookup(facts, lookup, "key", "lk", spread_by=["fid"])
+        reduced = lookup.groupBy("lk").agg(F.max("v").alias("v"))  # already lies by its key
+        joined = left_lookup(facts, reduced, "key", "lk", spread_by=["fid"])
         rows_out = joined.collect()
         plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
