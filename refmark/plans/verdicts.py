@@ -160,6 +160,26 @@ def rewarded_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def verdict_by_referrer_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Referral rows and invalid ones per referrer and local referral month.
+
+    Shows members whose invalid rewards cluster in time.
+    """
+    return _rows(spark, folder).groupBy("referrer_id", F.date_format("referral_local", "yyyy-MM").alias("referral_month")).agg(
+        F.count(F.lit(1)).alias("referral_rows"),
+        F.count_if(~F.col("is_business_logic_valid")).cast("long").alias("invalid_rows"),
+    )
+
+
+def reward_liability_by_club(spark: SparkSession, folder: str) -> DataFrame:
+    """Reward days owed on validly successful referrals per referrer's home club and local month."""
+    df = _rows(spark, folder).where("success")
+    return df.groupBy("referrer_homeclub", F.date_format("referral_local", "yyyy-MM").alias("referral_month")).agg(
+        F.count(F.lit(1)).alias("success_rows"),
+        F.sum("num_reward_days").cast("long").alias("reward_days"),
+    )
+
+
 def reward_days_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
     """Reward days owed per referrer on validly successful referrals: the payout list."""
     df = _rows(spark, folder).where("success")
@@ -293,6 +313,16 @@ SELECT referrer_id, CAST(count(*) AS BIGINT) AS referral_rows,
        CAST(count(*) FILTER (WHERE NOT is_business_logic_valid) AS BIGINT) AS invalid_rows
 FROM verdicts GROUP BY referrer_id""")
 
+VERDICT_BY_REFERRER_MONTH_SQL = with_verdicts("""
+SELECT referrer_id, strftime(referral_local, '%Y-%m') AS referral_month, count(*) AS referral_rows,
+       count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid_rows
+FROM verdicts GROUP BY 1, 2""")
+
+REWARD_LIABILITY_BY_CLUB_SQL = with_verdicts("""
+SELECT referrer_homeclub, strftime(referral_local, '%Y-%m') AS referral_month, count(*) AS success_rows,
+       CAST(sum(num_reward_days) AS BIGINT) AS reward_days
+FROM verdicts WHERE success GROUP BY 1, 2""")
+
 HOMECLUB_VERDICTS_SQL = with_verdicts(f"""
 SELECT referrer_homeclub, {_VALID_INVALID} FROM verdicts GROUP BY referrer_homeclub""")
 

@@ -7,11 +7,9 @@ jobs clean and cast text themselves.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 from pyspark.errors import AnalysisException
 
 # The seven inputs of the referral programme, in the order they are profiled.
@@ -55,48 +53,28 @@ def storage_position(fmt: str = "parquet") -> Column:
     )
 
 
-# Schemas of local tables, keyed by session, path and the size and modification
-# time of every file; a changed file gives a new key, so a stale schema is never used.
-_LOCAL_SCHEMAS: dict[tuple, StructType] = {}
+# Set to true where CSV values hold quoted line breaks. Such files can't be split,
+# so each is then read by one task.
+CSV_LINE_BREAKS_KEY = "spark.refmark.csv.lineBreaksInValues"
 
 
-def _local_signature(path: str) -> tuple | None:
-    """Sizes and modification times of a local file or folder; None for other paths."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path.removeprefix("file://").removeprefix("file:")
-    try:
-        st = os.stat(local)
-    except OSError:
-        return None
-    if not os.path.isdir(local):
-        return (local, st.st_size, st.st_mtime_ns)
-    entries = []
-    for entry in os.scandir(local):
-        info = entry.stat()
-        entries.append((entry.name, info.st_size, info.st_mtime_ns))
-    return (local, st.st_mtime_ns, tuple(sorted(entries)))
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = False, schema: str | None = None) -> DataFrame:
+    """CSV with a header, as text or under ``schema``; ``line_breaks`` allows them inside quoted values."""
+    reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=line_breaks)
+    if line_breaks:
+        reader = reader.option("lineSep", "\n")
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
-    """One table as stored, optionally with its storage position as ``_pos``.
-
-    Reading a schema launches a small Spark job; for local inputs whose files
-    have not changed the schema read before is reused.
-    """
+    """One table as stored, optionally with its storage position as ``_pos``."""
     if fmt == "parquet":
-        reader = spark.read
+        df = spark.read.parquet(path)
     elif fmt == "csv":
-        reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=False)
+        breaks = spark.conf.get(CSV_LINE_BREAKS_KEY, "false").lower() == "true"
+        df = read_csv(spark, path, line_breaks=breaks)
     else:
         raise ValueError(f"unsupported input format: {fmt}")
-    signature = _local_signature(path)
-    key = (id(spark), fmt, signature)
-    if signature is not None and key in _LOCAL_SCHEMAS:
-        reader = reader.schema(_LOCAL_SCHEMAS[key])
-    df = reader.parquet(path) if fmt == "parquet" else reader.csv(path)
-    if signature is not None:
-        _LOCAL_SCHEMAS.setdefault(key, df.schema)
     if with_position:
         df = df.withColumn(POSITION, storage_position(fmt))
     return df
@@ -184,6 +162,9 @@ class Catalog:
         return {n: self._fits[(n, max_rows)] for n in names}
 
 
+CSV_PART_ROWS = 1_000_000
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Render booleans as ``True``/``False``, as the report's readers expect."""
     cols = []
@@ -195,16 +176,18 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header; nulls are blank.
 
     ``single_file`` writes one ordered part and is meant for small results such
     as a profile; large results are written as a folder of parts in parallel.
+    ``quote_all`` quotes every value, which keeps line breaks of any kind. Parts
+    are kept small enough for one task each to read them back.
     """
     out = _csv_ready(df)
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite")
-        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+        .options(header=True, escape='"', quoteAll=quote_all, maxRecordsPerFile=CSV_PART_ROWS, ignoreLeadingWhiteSpace=False,
                  ignoreTrailingWhiteSpace=False, emptyValue="")
         .csv(path))

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 
 from refmark.functions.cleaning import parse_date, parse_id, parse_instant
 from refmark.operators.profile import column_stats
-from refmark.plans import cleaned, profiling, quality, verdicts
-from refmark.sources.tables import TABLE_NAMES, Catalog, read_raw
+from refmark.plans import cleaned, profiling, quality, report, verdicts
+from refmark.sources.tables import CSV_LINE_BREAKS_KEY, TABLE_NAMES, Catalog, read_raw, write_csv
 
-from conftest import rows_of
+from comparing import rows_of
 
 
 def _as_csv(src: str, dst: str) -> None:
@@ -70,3 +70,29 @@ def test_orphans_with_decimal_lookup_ids(spark, odd, scratch):
 def test_a_final_line_break_is_no_part_of_a_value(spark):
     row = spark.createDataFrame([("2025-01-02T03:04:05Z\n", "2025-01-02\n", "7\n")], "t string, d string, i string")
     assert tuple(row.select(parse_instant("t"), parse_date("d"), parse_id("i")).first()) == (None, None, None)
+
+
+# Made-up text with everything CSV readers stumble over.
+AWKWARD = ["two\nlines", "two\r\nlines", "old\rbreak", 'a "quoted", value', "back\\slash\\", "  padded ", "\tTab", "é ø 漢字", '"', "#1", "2.0", "\n"]
+
+
+def test_awkward_text_survives_an_export(spark, scratch):
+    columns = quality.REQUIRED_COLUMNS["user_referrals"]
+    rows = [tuple(value if c != "referrer_id" else None for c in columns) for value in AWKWARD]
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    frame.write.parquet(f"{scratch}/user_referrals.parquet")
+    assert rows_of(report.referrals_csv_roundtrip(spark, scratch)) == rows_of(frame)
+
+
+def test_csv_tables_may_hold_line_breaks(spark, scratch):
+    frame = spark.createDataFrame([("1", "two\nlines"), ("2", None)], "id string, description string")
+    write_csv(frame, f"{scratch}/user_referral_statuses.csv")
+    spark.conf.set(CSV_LINE_BREAKS_KEY, "true")
+    try:
+        assert rows_of(Catalog(spark, scratch).raw("user_referral_statuses")) == rows_of(frame)
+    finally:
+        spark.conf.unset(CSV_LINE_BREAKS_KEY)
+
+
+def test_strict_report_is_read_back_from_its_file(spark, odd):
+    assert rows_of(report.referral_report_strict(spark, odd)) == rows_of(report.referral_report(spark, odd, strict=True))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from refmark.plans import cleaned, verdicts
 from refmark.streaming import jobs
 
-from conftest import rows_of
+from comparing import rows_of
 
 LOOKUPS = ("lead_log", "paid_transactions", "referral_rewards", "user_logs", "user_referral_logs",
            "user_referral_statuses")
