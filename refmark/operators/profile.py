@@ -1,10 +1,10 @@
 """Column profiles of raw tables, computed for all columns in one pass.
 
-A table is unpivoted to ``(column_name, value)`` rows, grouped by distinct
-value (a partial aggregate, so frequent values collapse before the shuffle)
-and then by column. The per-value table feeds null counts, exact distinct
-counts, lexicographic bounds, the first present value in storage order and
-the census of missing-value spellings.
+Missing counts, bounds and the first present value of every column come from
+one aggregate per table, which shuffles a single row per task. Only the exact
+distinct counts and the census of missing-value spellings need the values
+themselves: for those a table is unpivoted to ``(column_name, value)`` rows and
+grouped by distinct value, frequent values collapsing before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refmark.functions.cleaning import is_missing
+from refmark.functions.cleaning import is_missing, sql_ident
 from refmark.sources.tables import POSITION
 
 PROFILE_TYPE = "string (raw CSV)"
@@ -31,48 +31,52 @@ def column_list(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) ->
     return spark.createDataFrame(rows, "table_name string, ordinal long, column_name string")
 
 
-def value_counts(tables: Sequence[tuple[str, DataFrame]], with_position: bool = False) -> DataFrame:
-    """One row per table, column and distinct raw text (null included).
-
-    ``n`` counts its rows; ``first_pos`` is the earliest storage position (as
-    a ``_order`` long) that holds it when ``with_position`` is set (the tables
-    must carry ``_pos``).
-    Integers and other typed columns are profiled as their text.
-    """
+def _text_rows(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """``(column_name, value, table_name)`` for every cell, as text."""
     longs = []
     for name, df in tables:
         cols = profiled_columns(df)
-        ids = []
-        if with_position:
-            df = with_storage_order(df)
-            ids = ["_order"]
-        text = df.select(*ids, *[F.col(c).cast("string").alias(c) for c in cols])
-        long = text.unpivot(ids, cols, "column_name", "value").withColumn("table_name", F.lit(name))
-        longs.append(long)
-    rows = reduce(DataFrame.unionByName, longs)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if with_position:
-        aggs.append(F.min("_order").alias("first_pos"))
-    return rows.groupBy("table_name", "column_name", "value").agg(*aggs)
-
-
-# Bits of a storage order that number rows inside one file; the file's rank
-# takes the bits above them.
-_ROW_BITS = 40
-
-
-def with_storage_order(df: DataFrame) -> DataFrame:
-    """Add ``_order``: the row's storage position as one long, file rank then row.
-
-    Files are ranked by name over the distinct file paths, one row per file. A
-    long, unlike the ``(file, row)`` struct, keeps the per-value aggregation's
-    buffers numeric, so Spark aggregates by hashing instead of sorting.
+        text = df.select(*[F.col(sql_ident(c)).cast("string").alias(c) for c in cols])
+        longs.append(text.unpivot([], [F.col(sql_ident(c)) for c in cols], "column_name", "value").withColumn("table_name", F.lit(name)))
+    return reduce(DataFrame.unionByName, longs)
+
+
+def value_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """One row per table, column and distinct raw text (null included), with its number of rows ``n``.
+
+    Integers and other typed columns are profiled as their text.
     """
-    files = df.select(F.col(f"{POSITION}.file").alias("_file")).distinct()
-    ranked = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_rank"))
-    joined = df.join(ranked, df[f"{POSITION}.file"] == ranked["_file"], "left")
-    order = F.shiftleft(F.col("_rank").cast("long"), _ROW_BITS) + F.col(f"{POSITION}.row")
-    return joined.withColumn("_order", order).drop("_file", "_rank")
+    return _text_rows(tables).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinct_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Exact number of distinct present values, for every column that has any."""
+    return (value_counts(tables).where(~is_missing("value"))
+            .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+
+
+def _summaries(name: str, df: DataFrame, with_sample: bool) -> DataFrame:
+    """One row per column of ``df``: its place, row and missing counts, bounds and first present value."""
+    columns = profiled_columns(df)
+    position = [POSITION] if with_sample else []
+    text = df.select(*position, *[F.col(sql_ident(c)).cast("string").alias(f"_{i}") for i, c in enumerate(columns)])
+
+    def summary(i: int, column: str) -> Column:
+        missing = is_missing(f"_{i}")
+        known = F.when(~missing, F.col(f"_{i}"))
+        first = F.min_by(f"_{i}", F.when(~missing, F.col(POSITION))) if with_sample else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(i + 1).cast("long").alias("ordinal"),
+            F.lit(column).alias("column_name"),
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(missing).alias("null_count"),
+            F.min(known).alias("min_value"),
+            F.max(known).alias("max_value"),
+            first.alias("sample_value"),
+        )
+
+    one_row = text.agg(F.array(*[summary(i, c) for i, c in enumerate(columns)]).alias("columns"))
+    return one_row.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
 
 def _percent(part: Column, total: Column) -> Column:
@@ -89,43 +93,36 @@ def column_stats(
     spark: SparkSession,
     tables: Sequence[tuple[str, DataFrame]],
     with_sample: bool = True,
+    with_distinct: bool = True,
 ) -> DataFrame:
-    """The full profile of every column of ``tables``, in table and header order.
+    """The profile of every column of ``tables``.
 
     Columns: table_name, ordinal, column_name, data_type, total_rows,
     null_count, null_percentage, populated_pct, distinct_count, min_value,
     max_value, sample_value. Tables with no rows still give one row per column.
+    ``with_sample`` needs tables that carry their storage position; without
+    ``with_distinct`` no value is shuffled. What is left out is null.
     """
-    counts = value_counts(tables, with_position=with_sample)
-    present = ~is_missing("value")
-    aggs = [
-        F.sum("n").alias("total_rows"),
-        F.sum(F.when(~present, F.col("n")).otherwise(F.lit(0))).alias("null_count"),
-        F.count(F.when(present, F.lit(1))).alias("distinct_count"),
-        F.min(F.when(present, F.col("value"))).alias("min_value"),
-        F.max(F.when(present, F.col("value"))).alias("max_value"),
-    ]
-    if with_sample:
-        aggs.append(F.min_by(F.col("value"), F.when(present, F.col("first_pos"))).alias("sample_value"))
-    stats = counts.groupBy("table_name", "column_name").agg(*aggs)
-    names = column_list(spark, tables)
-    out = F.broadcast(names).join(stats, ["table_name", "column_name"], "left")
-    total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("long")
-    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("long")
-    sample = F.col("sample_value") if with_sample else F.lit(None).cast("string")
-    return out.select(
+    stats = reduce(DataFrame.unionByName, [_summaries(name, df, with_sample) for name, df in tables])
+    distinct = F.lit(None).cast("long")
+    if with_distinct:
+        # one row per column, so it can always be broadcast
+        stats = stats.join(F.broadcast(distinct_counts(tables)), ["table_name", "column_name"], "left")
+        distinct = F.coalesce("distinct_count", F.lit(0).cast("long"))
+    total, nulls = F.col("total_rows"), F.col("null_count")
+    return stats.select(
         "table_name",
         "ordinal",
         "column_name",
         F.lit(PROFILE_TYPE).alias("data_type"),
-        total.alias("total_rows"),
-        nulls.alias("null_count"),
+        "total_rows",
+        "null_count",
         _percent(nulls, total).alias("null_percentage"),
         _percent(total - nulls, total).alias("populated_pct"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+        distinct.alias("distinct_count"),
         "min_value",
         "max_value",
-        sample.alias("sample_value"),
+        "sample_value",
     )
 
 
@@ -144,12 +141,7 @@ def approx_distinct(tables: Sequence[tuple[str, DataFrame]], rsd: float = 0.01)
     column and only those fixed-size sketches are shuffled, so the cost does
     not grow with the number of distinct values.
     """
-    longs = []
-    for name, df in tables:
-        cols = profiled_columns(df)
-        text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-        longs.append(text.unpivot([], cols, "column_name", "value").withColumn("table_name", F.lit(name)))
-    rows = reduce(DataFrame.unionByName, longs)
+    rows = _text_rows(tables)
     present = F.when(~is_missing("value"), F.col("value"))
     names = column_list_of(tables)
     est = rows.groupBy("table_name", "column_name").agg(

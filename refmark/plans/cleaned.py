@@ -187,12 +187,18 @@ def latest_referral_logs(spark: SparkSession, folder: str) -> DataFrame:
     return newest_logs(_catalog(spark, folder))
 
 
+# A path and a number for each file: about 200 MB at most.
+MOST_FILES_BROADCAST = 1_000_000
+
+
 def storage_numbers(cat: Catalog, table: str, id_col: str, start: int) -> DataFrame:
     """Every stored row numbered from ``start`` in storage order, gap-free.
 
     Row indexes inside a Parquet file are already contiguous, so a row's
     number is ``start`` plus the rows of earlier files plus its index; only
-    per-file row counts, one row per file, are combined in one task.
+    per-file row counts, one row per file, are combined in one task. They are
+    broadcast, so the table itself isn't shuffled, unless it has more than
+    ``MOST_FILES_BROADCAST`` files.
     """
     df = cat.raw(table, with_position=True)
     if cat.format_of(table) != "parquet":
@@ -200,6 +206,8 @@ def storage_numbers(cat: Catalog, table: str, id_col: str, start: int) -> DataFr
     files = df.groupBy(F.col(f"{POSITION}.file").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if len(df.inputFiles()) <= MOST_FILES_BROADCAST:
+        offsets = F.broadcast(offsets)
     return (
         df.join(offsets, df[f"{POSITION}.file"] == offsets["_file"])
         .withColumn(id_col, F.lit(start) + F.col("_off") + F.col(f"{POSITION}.row"))

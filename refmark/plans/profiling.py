@@ -3,8 +3,7 @@
 Every column of every present table is profiled as raw text (integers as
 their decimal text): row and missing counts with percentages, exact distinct
 present values, lexicographic bounds and the first present value in storage
-order. All tables are unpivoted into one long table and aggregated together,
-so the whole profile is one job.
+order.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ def present_tables(cat: Catalog, names=TABLE_NAMES, with_position: bool = False)
     return tables
 
 
-def profile_stats(cat: Catalog, names=TABLE_NAMES, with_sample: bool = True) -> DataFrame:
+def profile_stats(cat: Catalog, names=TABLE_NAMES, with_sample: bool = True, with_distinct: bool = True) -> DataFrame:
     tables = present_tables(cat, names, with_position=with_sample)
-    return column_stats(cat.spark, tables, with_sample=with_sample)
+    return column_stats(cat.spark, tables, with_sample, with_distinct)
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +67,7 @@ def profile_table(spark: SparkSession, folder: str, table: str = "user_referrals
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and missing values per column of every table, with percentages."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False)
+    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False)
     return stats.select("table_name", "column_name", "total_rows", "null_count", "null_percentage", "populated_pct")
 
 
@@ -80,13 +79,13 @@ def profile_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest present text per column, in code-point order."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False)
+    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False)
     return stats.select("table_name", "column_name", "min_value", "max_value")
 
 
 def profile_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The first present value of every column in storage order."""
-    stats = profile_stats(_catalog(spark, folder))
+    stats = profile_stats(_catalog(spark, folder), with_distinct=False)
     return stats.select("table_name", "column_name", "sample_value")
 
 
@@ -104,7 +103,7 @@ def null_token_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: rows, columns, and how many columns are complete or empty."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False)
+    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False)
     return stats.groupBy("table_name").agg(
         F.max("total_rows").alias("total_rows"),
         F.count(F.lit(1)).alias("column_count"),

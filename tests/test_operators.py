@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from refmark.operators import (
     position_block,
 )
 from refmark.operators.lookup import NULL_SPREAD
+from refmark.operators.median import exact_median
+from refmark.plans import cleaned, profiling, report
 
 
 def test_latest_per_key_prefers_time_then_id_and_loses_nulls(spark):
@@ -170,3 +174,46 @@ def test_left_lookup_splits_a_hot_key_and_keeps_every_row(spark):
     assert values.count("H") == 10000
     assert values.count(None) == 10000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_only_distinct_counts_shuffle_values(spark, small):
+    def shuffled_by_value(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return any("hashpartitioning" in line and "value#" in line for line in plan.splitlines())
+
+    for query in (profiling.profile_nulls, profiling.profile_min_max, profiling.profile_sample, profiling.profile_summary):
+        assert not shuffled_by_value(query(spark, small)), query.__name__
+    assert shuffled_by_value(profiling.profile_distinct(spark, small))
+
+
+def test_numbering_never_shuffles_the_table(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = cleaned.referral_details_ids(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_exact_median_equals_pandas(spark):
+    rows = [(g, (i * i * 7919) % 1000 - 300) for g, n in (("a", 1), ("b", 2), ("c", 501), ("d", 800)) for i in range(n)]
+    rows += [("e", None), ("a", None)]
+    got = {r.g: r.median for r in exact_median(spark.createDataFrame(rows, "g string, v long"), "g", "v", 50).collect()}
+    assert got == pd.DataFrame(rows, columns=["g", "v"]).dropna().groupby("g").v.median().to_dict()
+
+
+def test_profile_of_one_table_is_in_header_order_and_estimates_are_close(spark, small):
+    table = profiling.profile_table(spark, small).collect()
+    assert [r.column_name for r in table] == spark.read.parquet(f"{small}/user_referrals.parquet").columns
+    exact = {(r.table_name, r.column_name): r.distinct_count for r in profiling.profile_distinct(spark, small).collect()}
+    for r in profiling.profile_distinct_approx(spark, small).collect():
+        n = exact[r.table_name, r.column_name]
+        assert abs(r.approx_distinct - n) <= 0.05 * n
+
+
+def test_written_report_leaves_no_joined_rows(spark, small, scratch):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    report.write_report(spark, small, f"{scratch}/report.csv")
+    assert not [f for f in set(os.listdir(shared)) - before if f.startswith("report-rows")]
