@@ -20,9 +20,12 @@ FEATURES = 1 << 11
 FIT_ROWS = 600
 CENTROIDS = 4
 # A text is rejected when its cosine to the nearest centroid is below this part
-# of the smallest one among the texts the centroid's language was fitted on.
-# Short texts lie far out, so the smallest counts, not a quantile.
+# of what all but the LOWEST share reach among the SIMILAR texts of that language
+# whose numbers of different n-grams are nearest to its own. Short and repetitive
+# texts have few of them and lie far out, so they are only judged by their like.
 REACH = 0.5
+LOWEST = 0.05
+SIMILAR = 50
 UNKNOWN = "und"
 
 # Letters as they are (A-Z as a-z, bytes outside ASCII unchanged), all else a space.
@@ -59,7 +62,10 @@ def gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Centroids(NamedTuple):
-    """Unit centroids with their languages and the least cosine each accepts."""
+    """Unit centroids with their languages and the least cosines they accept.
+
+    ``least`` has a row per centroid and a column per ``variety`` of a text.
+    """
 
     languages: list[str]
     vectors: np.ndarray
@@ -72,6 +78,36 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def variety(counts: np.ndarray) -> np.ndarray:
+    """The binary logarithm of how many different n-grams each text has; 0 for none."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1))
+
+
+VARIETIES = FEATURES.bit_length()
+
+
+def held_out_cosines(own: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Each text's cosine to the nearest centroid, its own centroid taken without it."""
+    near = own @ centre.T
+    nearest, rows = near.argmax(axis=1), np.arange(len(own))
+    sums = np.stack([own[nearest == i].sum(axis=0) for i in range(len(centre))])
+    near[rows, nearest] = (own * unit(np.round(sums[nearest] - own, 12))).sum(axis=1)
+    return near.max(axis=1)
+
+
+def least_cosines(cosines: np.ndarray, varieties: np.ndarray) -> np.ndarray:
+    """The least cosine to accept for each whole variety, from a language's own texts.
+
+    Where only texts of more variety are known, their cosines are lowered by the
+    root of the ratio, the most that a text loses with its n-grams.
+    """
+    least = np.zeros(VARIETIES)
+    for v in range(VARIETIES):
+        similar = np.argsort(np.abs(varieties - v), kind="stable")[:SIMILAR]
+        least[v] = REACH * np.quantile(cosines[similar] * np.minimum(1, 2 ** ((v - varieties[similar]) / 2)), LOWEST)
+    return least
+
+
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
@@ -91,7 +127,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int =
     spark = bounded_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(r"lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    empty = Centroids([], np.zeros((0, FEATURES)), np.zeros(0), np.zeros(FEATURES))
+    empty = Centroids([], np.zeros((0, FEATURES)), np.zeros((0, VARIETIES)), np.zeros(FEATURES))
     if not sizes:
         return empty
     odds = spark.createDataFrame([(k, FIT_ROWS / n) for k, n in sizes.items()], "lang string, odds double")
@@ -103,7 +139,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int =
     labels = np.array([s[0] for s in sample], dtype=object)
     counts = np.stack([np.frombuffer(s[1], np.float32) for s in sample]).astype(np.float64)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    vectors = unit(np.log1p(counts) * idf)
+    vectors, varieties = unit(np.log1p(counts) * idf), variety(counts)
     random = np.random.default_rng(seed)
     languages, centres, least = [], [], []
     for language in sorted(set(labels)):
@@ -114,8 +150,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int =
             centre = unit(np.stack([own[nearest == i].sum(axis=0) if (nearest == i).any() else c for i, c in enumerate(centre)]))
         languages += [language] * len(centre)
         centres += list(centre)
-        least += [REACH * (own @ centre.T).max(axis=1).min()] * len(centre)
-    return Centroids(languages, np.stack(centres), np.array(least), idf)
+        # a single text doesn't tell how far others of its language lie
+        known = least_cosines(held_out_cosines(own, centre), varieties[labels == language]) if len(own) > 1 else np.full(VARIETIES, np.inf)
+        least += [known] * len(centre)
+    limits = np.stack(least)
+    loosest = limits.min(axis=0)
+    limits = np.where(np.isinf(limits), np.where(np.isinf(loosest), 0, loosest), limits)
+    return Centroids(languages, np.stack(centres), limits, idf)
 
 
 def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame:
@@ -138,14 +179,16 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame
         for batch in batches:
             data, offsets = text_bytes(batch.column(place))
             nearest, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
+            varieties = np.zeros(batch.num_rows, np.int64)
             letters = batch.column(len(carried)).to_numpy(zero_copy_only=False).astype(bool)
             for a in range(0, batch.num_rows if model.languages else 0, _GROUP):
                 part = offsets[a:a + _GROUP + 1]
                 counts = gram_counts(data[part[0]:part[-1]], part - part[0])
                 near = unit(np.log1p(counts) * model.idf) @ model.vectors.T
                 nearest[a:a + _GROUP], score[a:a + _GROUP] = near.argmax(axis=1), near.max(axis=1)
+                varieties[a:a + _GROUP] = variety(counts)
             nearest[~letters], score[~letters] = -1, 0
-            limits = np.append(model.least, np.inf)[nearest]
+            limits = np.vstack([model.least, np.full(VARIETIES, np.inf)])[nearest, varieties]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(carried)], pa.array(names[nearest], pa.string()),
                  pa.array(np.clip(score, 0, 1)), pa.array(score < limits)],

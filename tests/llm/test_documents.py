@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -67,6 +69,24 @@ def test_languages_of_held_out_documents(documents, odd_docs, no_docs):
     assert {r.lang_pred for r in identify(odd_docs, fit(no_docs)).collect()} == {"und"}
 
 
+def test_long_texts_in_no_learned_language_are_rejected(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    short = spark.createDataFrame([(text, lang) for lang in ("en", "de", "fr", "es") for text in ("A", "A.", "Re.")], "text string, lang string")
+    model = fit(documents.select("text", "lang").union(short))
+    draw = random.Random(5)
+    # made up for the test: a foreign language, encoded bytes and random letters
+    finnish = (
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+        "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. ")
+    foreign = [finnish * 3, finnish * 60, *[base64.b64encode(draw.randbytes(n)).decode() for n in (600, 3000, 30000)],
+               *["".join(draw.choices(string.ascii_lowercase + "  ", k=n)) for n in (600, 3000, 30000)]]
+    found = identify(spark.createDataFrame([(t,) for t in foreign], "text string"), model).collect()
+    assert len(found) == len(foreign) and all(r.rejected for r in found)
+    clean = identify(documents, model)
+    assert clean.where("rejected and length(text) > 200").count() == 0
+    assert clean.where("rejected").count() <= 0.002 * documents.count()
+
+
 def shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
