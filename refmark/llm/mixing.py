@@ -52,9 +52,12 @@ def mix(
     parent's siblings only when they are exhausted too.
 
     Each leaf is read in an order that depends on ``seed`` and the epoch: whole
-    epochs first, then as much of the next one as fits the leaf's tokens. Rows
-    equal in all columns are taken or left together. A null node counts as the
-    empty name and null tokens as 0; an empty table gives an empty result.
+    epochs first, then the next one up to the row that crosses the leaf's budget.
+    That row is taken if this comes nearer to the budget, so a leaf misses its
+    budget by at most half of that row's tokens, above or below. Rows equal in
+    all columns are taken or left together and count as one row here. A null node
+    counts as the empty name and null tokens as 0; an empty table gives an empty
+    result.
     """
     if min(weights.values(), default=1) <= 0:
         raise ValueError("weights must be greater than 0")
@@ -86,10 +89,11 @@ def mix(
     ordered = light.join(plan, names).withColumn("_order", order)
     run = totals_before(ordered, {"_before": F.col("_tokens")}, "_order",
                         F.shiftright("_order", 64 - ORDER_BITS), tuple(names))
-    over = run.where("_before + _tokens > _part").groupBy(*names).agg(F.min("_order").alias("_cut"))
+    over = run.where("_before + _tokens > _part").groupBy(*names).agg(
+        F.min("_order").alias("_cut"), F.min_by(F.expr("2 * _before + _tokens < 2 * _part"), "_order").alias("_crosses"))
     cuts = beside(plan.join(over, names, "left"))
     # a leaf without a cut has its whole next epoch within budget, which only an empty leaf has
-    copies = F.col("_whole") + F.when(order < F.col("_cut"), 1).otherwise(0)
+    copies = F.col("_whole") + F.when((order < F.col("_cut")) | ((order == F.col("_cut")) & F.col("_crosses")), 1).otherwise(0)
     return (
         keyed.join(cuts, names)
         .withColumn("_copies", copies).where("_copies > 0")

@@ -56,6 +56,14 @@ def test_mixing_fills_siblings_first_and_repeats_scarce_leaves(spark, no_docs):
         mix(docs, levels, {("a",): 0.0}, F.col("n"), 0.5, 1)
 
 
+def test_mixing_comes_as_near_to_a_budget_as_whole_rows_allow(spark):
+    # in each leaf one long row holds two fifths of the tokens
+    rows = [(leaf, i, 400 if i == 0 else 10) for leaf in range(40) for i in range(61)]
+    docs = spark.createDataFrame(rows, "leaf long, i long, n long")
+    out = mix(docs, {"leaf": F.col("leaf")}, {}, F.col("n"), 0.9, 1).groupBy("leaf").agg(F.sum("n").alias("n")).collect()
+    assert len(out) == 40 and all(abs(r.n - 900) <= 200 for r in out)
+
+
 def test_languages_of_held_out_documents(documents, odd_docs, no_docs):
     fold = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify(documents.where(fold), fit(documents.where(~fold))).collect()
