@@ -17,6 +17,13 @@ def test_stages_keep_columns_and_clean_documents(spark, small, documents, odd_do
     assert odd.where("doc_id = 4").count() == 1 and odd.where("doc_id is null").count() == 1
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, small):
+    texts = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcd"}
+    rows = [(3, texts["a"]), (7, texts["a"]), (7, texts["b"]), (8, texts["c"]), (8, texts["d"]), (8, texts["d"])]
+    left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
+    assert sorted(r.text for r in left) == sorted(texts.values())
+
+
 def test_run(spark, small):
     rows = corpus_pipeline.run(spark, small)
     assert rows.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0 and rows.count() > 100
