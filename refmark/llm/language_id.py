@@ -16,7 +16,7 @@ from refmark.llm.words import text_bytes
 # Byte n-grams of these lengths are hashed to this many features.
 GRAMS = (2, 3)
 FEATURES = 1 << 11
-# The classifier is fitted on about this many labelled texts per language.
+# The classifier is fitted on about this many different labelled texts per language.
 FIT_ROWS = 600
 CENTROIDS = 4
 # A text is rejected when its cosine to the nearest centroid is below this part
@@ -121,18 +121,20 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int = 0) -> Centroids:
     """Centroids of the languages of ``labelled``, from a bounded sample of each.
 
-    Rows without a label or a letter don't count. The sample's n-gram counts
-    (8 KB a text) are clustered per language by cosine.
+    Rows without a label or a letter don't count, and copies of a text count
+    once. The sample's n-gram counts (8 KB a text) are clustered per language by
+    cosine.
     """
     spark = bounded_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(r"lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # within 2 %, which a sample of about so many texts can bear
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("texts")).collect()}
     empty = Centroids([], np.zeros((0, FEATURES)), np.zeros((0, VARIETIES)), np.zeros(FEATURES))
     if not sizes:
         return empty
     odds = spark.createDataFrame([(k, FIT_ROWS / n) for k, n in sizes.items()], "lang string, odds double")
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    chosen = rows.join(F.broadcast(odds), "lang").where(draw < F.col("odds")).where(r"text rlike '\\p{L}'").select("lang", "text")
+    chosen = rows.join(F.broadcast(odds), "lang").where(draw < F.col("odds")).where(r"text rlike '\\p{L}'").select("lang", "text").distinct()
     sample = sorted((r["lang"], bytes(r["grams"])) for r in chosen.mapInArrow(_grams, "lang string, grams binary").collect())
     if not sample:
         return empty

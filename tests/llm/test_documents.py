@@ -95,6 +95,12 @@ def test_long_texts_in_no_learned_language_are_rejected(spark, data_root):
     assert clean.where("rejected").count() <= 0.002 * documents.count()
 
 
+def test_copies_of_a_text_do_not_change_what_languages_are_fitted_on(documents):
+    copies = documents.orderBy("doc_id").limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("copy")
+    once, often = fit(documents), fit(documents.union(copies))
+    assert once.languages == often.languages and (once.vectors == often.vectors).all() and (once.least == often.least).all()
+
+
 def shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
