@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from refmark.llm.near_vectors import near_vectors
-from refmark.llm.nearest import nearest
+from refmark.llm.nearest import LEAST_ROWS, nearest
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,9 @@ def test_links_equal_all_pairs(vectors, monkeypatch):
     assert near_vectors(table.where("vec_id < 0")).count() == 0
 
 
-def test_nearest_finds_most_of_all_pairs(vectors):
+@pytest.mark.parametrize("least_rows", [LEAST_ROWS, 0])
+def test_nearest_finds_most_of_all_pairs(vectors, monkeypatch, least_rows):
+    monkeypatch.setattr("refmark.llm.nearest.LEAST_ROWS", least_rows)  # at 0 most leaves stay closed
     rows, table = vectors
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     asked = [i for i in range(900) if i % 20 == 0]
@@ -56,6 +58,7 @@ def test_nearest_finds_most_of_all_pairs(vectors):
         hits += len(set(np.lexsort((np.arange(len(score)), -score))[:5].tolist()) & set(found[i]))
     assert hits >= 0.9 * 5 * len(asked)
     assert found[200] == [201, 202, 203, 204, 205]  # equal vectors: the smaller ids
+    monkeypatch.undo()  # so few rows are only found because every leaf is opened
     few = table.where("vec_id in (1, 2, 1000)")
     assert sorted((r.query_id, r.vec_id) for r in nearest(few, few, 5).collect()) == [(1, 2), (2, 1)]
     assert nearest(table.where("vec_id < 0"), table, 5).count() == 0
