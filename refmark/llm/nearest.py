@@ -20,7 +20,8 @@ TREES, DEPTH = 4, 6
 # of the rows of all leaves, and this many rows at least.
 OPENED = 0.35
 LEAST_ROWS = 4096
-# Rows of a leaf compared in one go; a fuller leaf is split between tasks.
+# About so many rows of a leaf are compared with about so many queries in one go;
+# a leaf with more of either is split between tasks.
 CELL_ROWS = 4096
 # Scores equal to this many decimals are ties, which go to the smaller id.
 TIE = 12
@@ -102,6 +103,25 @@ def _tops(queries: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     return pa.table({n: np.concatenate(v) if v else np.zeros(0, np.float64 if n == "score" else np.int64) for n, v in found.items()})
 
 
+def in_cells(index: DataFrame, opened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and queries with a ``leaf`` each, dealt out to cells of a bounded number of both.
+
+    Each part of a leaf's rows meets each block of its queries in one cell.
+    Leaves without rows or without queries have no cells.
+    """
+    def counted(table: DataFrame) -> dict[int, int]:
+        # one row per leaf of the forest, so it is small whatever the table holds
+        return {r["leaf"]: -(-r["count"] // CELL_ROWS) for r in table.groupBy("leaf").count().collect()}
+
+    parts, blocks = counted(index), counted(opened)
+    split = F.broadcast(index.sparkSession.createDataFrame(
+        [(leaf, n, blocks[leaf]) for leaf, n in parts.items() if leaf in blocks], "leaf bigint, parts bigint, blocks bigint"))
+    own_part, own_block = (F.pmod(F.xxhash64("id"), n) for n in ("parts", "blocks"))
+    each_part, each_block = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("parts", "blocks"))
+    return (index.join(split, "leaf").select("leaf", own_part.alias("part"), each_block.alias("block"), "id", "vector"),
+            opened.join(split, "leaf").select("leaf", each_part.alias("part"), own_block.alias("block"), "id", "vector"))
+
+
 def nearest(rows: DataFrame, asked: DataFrame, k: int, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of largest cosine for each of ``asked``.
 
@@ -134,7 +154,6 @@ def nearest(rows: DataFrame, asked: DataFrame, k: int, id_col: str = "vec_id", v
     for leaf, count in sizes:
         held[leaf] = count
     enough = max(OPENED * held.sum(), LEAST_ROWS)
-    parts = F.broadcast(spark.createDataFrame([(leaf, -(-n // CELL_ROWS)) for leaf, n in sizes], "leaf bigint, parts bigint"))
 
     def open_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,10 +165,10 @@ def nearest(rows: DataFrame, asked: DataFrame, k: int, id_col: str = "vec_id", v
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(queue[opened]))], names=["id", "vector", "leaves"])
 
-    cells = index.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "vector")
-    opened = (asked.mapInArrow(open_leaves, shape).select("id", "vector", F.explode("leaves").alias("leaf")).join(parts, "leaf")
-              .select("leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector"))
-    partial = opened.groupBy("leaf", "part").cogroup(cells.groupBy("leaf", "part")).applyInArrow(
+    opened = kept(asked.mapInArrow(open_leaves, shape)).select("id", "vector", F.explode("leaves").alias("leaf"))
+    cells, queries = in_cells(index, opened)
+    by = ("leaf", "part", "block")
+    partial = queries.groupBy(*by).cogroup(cells.groupBy(*by)).applyInArrow(
         lambda queries, cell: _tops(queries, cell, k), schema)
     once = partial.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.round("score", TIE).desc(), "vec_id")

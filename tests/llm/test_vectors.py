@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from refmark.llm.near_vectors import near_vectors
-from refmark.llm.nearest import LEAST_ROWS, nearest
+from refmark.llm.nearest import LEAST_ROWS, in_cells, nearest
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,20 @@ def test_nearest_finds_most_of_all_pairs(vectors, monkeypatch, least_rows):
     few = table.where("vec_id in (1, 2, 1000)")
     assert sorted((r.query_id, r.vec_id) for r in nearest(few, few, 5).collect()) == [(1, 2), (2, 1)]
     assert nearest(table.where("vec_id < 0"), table, 5).count() == 0
+
+
+def test_full_leaves_are_split_by_rows_and_by_queries(spark, vectors, monkeypatch):
+    monkeypatch.setattr("refmark.llm.nearest.CELL_ROWS", 50)
+    index = spark.range(900).selectExpr("id", "array(1D) as vector", "id % 2 as leaf")
+    opened = spark.range(1000, 1600).selectExpr("id", "array(1D) as vector", "0L as leaf")
+    cells, queries = in_cells(index, opened)
+    by = ["leaf", "part", "block"]
+    for side in (cells, queries):
+        assert max(r["count"] for r in side.groupBy(*by).count().collect()) <= 100
+    met = cells.select(*by, "id").join(queries.select(*by, F.col("id").alias("query")), by)
+    assert met.count() == met.select("id", "query").distinct().count() == 450 * 600
+    _, table = vectors
+    asked = table.where("vec_id % 5 = 0")
+    split = sorted((r.query_id, r.rank, r.vec_id) for r in nearest(table, asked, 5).collect())
+    monkeypatch.undo()
+    assert split == sorted((r.query_id, r.rank, r.vec_id) for r in nearest(table, asked, 5).collect())
