@@ -7,8 +7,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 # What the repaired conversation ends with so far.
 START, SYSTEM, ASKED, ANSWERED = range(4)
@@ -111,11 +113,16 @@ def _ordered(turns: DataFrame) -> DataFrame:
             .select("conv_id", "told", "turn", "role", "text", "fault"))
 
 
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def repair_turns(turns: DataFrame) -> DataFrame:
     """Every edit that turns the conversations in ``turns`` into well-formed ones, in order.
 
     ``turns`` needs the columns conv_id, turn, role and text; others are ignored.
-    A row is one edit: ``conv_id``; ``edit`` (Keep, Delete, Rerole or Insert) and
+    A row is one edit: ``conv_id``; ``edit`` (K, D, R or I: keep, delete, rerole or insert) and
     its ``cost``; the ``turn`` and ``was`` (its role) that it treats, null if
     inserted; that turn's ``fault`` (blank, duplicate of an earlier turn,
     truncated, or null); and the ``role`` and ``text`` it leaves, null if deleted.
@@ -130,6 +137,7 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     """
     conv_type = turns.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {conv_type}, turn bigint, edit string, cost int, fault string, was string, role string, text string"
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, codes, edits = object(), [], iter(())
@@ -154,10 +162,66 @@ def repair_turns(turns: DataFrame) -> DataFrame:
                 left -= 1
                 if not left:
                     out += [(conv, None, letter, cost, None, None, ROLES[state], "") for letter, cost, state in edits]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out) if out else [()] * 8, arrow)], schema=arrow)
+            yield _record_batch(out, arrow)
+
+    return _ordered(turns).mapInArrow(run, schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
 
+class _Summary:
+    """What is reported of one conversation, gathered edit by edit."""
+
+    def __init__(self, conv):
+        self.conv, self.faults, self.illegal, self.cost = conv, dict.fromkeys(("blank", "duplicate", "truncated"), 0), 0, 0
+        self.audit, self.hash, self.started = [], hashlib.sha256(), False
+        self.first = self.last = self.before = None
+        self.turns = 0
+
+    def add(self, turn, letter, cost, fault, was, role, text) -> None:
+        self.audit.append(letter)
+        self.cost += cost
+        if fault is not None:
+            self.faults[fault] += 1
+        if letter != "I":
+            self.illegal += self.before is not None and self.before + was[:1] not in ("su", "ua", "au")
+            self.before = was[:1]
+            if turn is not None and turn != self.last:
+                self.first = turn if self.first is None else self.first
+                self.last, self.turns = turn, self.turns + 1
+        if role is not None:
+            self.hash.update(f"{chr(10) if self.started else ''}{role}:{text}".encode())
+            self.started = True
+
+    def row(self) -> tuple:
+        gaps = self.last - self.first + 1 - self.turns if self.turns else 0
+        return self.conv, gaps, *self.faults.values(), self.illegal, self.cost, "".join(self.audit), self.hash.hexdigest()
+
+
+def repair_summary(turns: DataFrame) -> DataFrame:
+    """One row per conversation: its faults, and what its repair costs and leaves.
+
+    ``gaps`` counts the turn numbers missing between the first and the last;
+    ``blank``, ``duplicate`` and ``truncated`` the faulty turns; ``illegal`` the
+    neighbours whose roles may not follow each other. ``audit`` holds the first
+    letters of all edits, ``cost`` their sum, and ``repaired_sha256`` the hash of
+    the repaired ``role:text`` lines. Input as for ``repair_turns``.
+    """
+    conv_type = turns.schema["conv_id"].dataType.simpleString()
+    schema = (f"conv_id {conv_type}, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, "
+              "cost bigint, audit string, repaired_sha256 string")
     arrow = to_arrow_schema(_parse_datatype_string(schema))
-    return _ordered(turns).mapInArrow(run, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = None
+        for batch in batches:
+            done = []
+            for conv, *edit in zip(*(c.to_pylist() for c in batch.columns)):
+                if summary is None or conv != summary.conv:
+                    if summary is not None:
+                        done.append(summary.row())
+                    summary = _Summary(conv)
+                summary.add(*edit)
+            yield _record_batch(done, arrow)
+        if summary is not None:
+            yield _record_batch([summary.row()], arrow)
+
+    return repair_turns(turns).mapInArrow(run, schema)
