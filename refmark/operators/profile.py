@@ -55,8 +55,8 @@ def distinct_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
 
 
-def _summaries(name: str, df: DataFrame, with_sample: bool) -> DataFrame:
-    """One row per column of ``df``: its place, row and missing counts, bounds and first present value."""
+def _summaries(name: str, df: DataFrame, with_sample: bool, with_bounds: bool) -> DataFrame:
+    """One row per column of ``df``: its place, row and missing counts, and if wanted bounds and first present value."""
     columns = profiled_columns(df)
     position = [POSITION] if with_sample else []
     text = df.select(*position, *[F.col(sql_ident(c)).cast("string").alias(f"_{i}") for i, c in enumerate(columns)])
@@ -64,14 +64,15 @@ def _summaries(name: str, df: DataFrame, with_sample: bool) -> DataFrame:
     def summary(i: int, column: str) -> Column:
         missing = is_missing(f"_{i}")
         known = F.when(~missing, F.col(f"_{i}"))
+        low, high = (F.min(known), F.max(known)) if with_bounds else (F.lit(None).cast("string"),) * 2
         first = F.min_by(f"_{i}", F.when(~missing, F.col(POSITION))) if with_sample else F.lit(None).cast("string")
         return F.struct(
             F.lit(i + 1).cast("long").alias("ordinal"),
             F.lit(column).alias("column_name"),
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(missing).alias("null_count"),
-            F.min(known).alias("min_value"),
-            F.max(known).alias("max_value"),
+            low.alias("min_value"),
+            high.alias("max_value"),
             first.alias("sample_value"),
         )
 
@@ -94,6 +95,7 @@ def column_stats(
     tables: Sequence[tuple[str, DataFrame]],
     with_sample: bool = True,
     with_distinct: bool = True,
+    with_bounds: bool = True,
 ) -> DataFrame:
     """The profile of every column of ``tables``.
 
@@ -101,9 +103,10 @@ def column_stats(
     null_count, null_percentage, populated_pct, distinct_count, min_value,
     max_value, sample_value. Tables with no rows still give one row per column.
     ``with_sample`` needs tables that carry their storage position; without
-    ``with_distinct`` no value is shuffled. What is left out is null.
+    ``with_distinct`` no value is shuffled, and without ``with_bounds`` none is
+    compared. What is left out is null.
     """
-    stats = reduce(DataFrame.unionByName, [_summaries(name, df, with_sample) for name, df in tables])
+    stats = reduce(DataFrame.unionByName, [_summaries(name, df, with_sample, with_bounds) for name, df in tables])
     distinct = F.lit(None).cast("long")
     if with_distinct:
         # one row per column, so it can always be broadcast

@@ -156,13 +156,14 @@ def with_local_times(df: DataFrame) -> DataFrame:
     }).drop("_zone_transaction")
 
 
-def enriched(cat: Catalog, with_position: bool = False) -> DataFrame:
+def enriched(cat: Catalog, with_position: bool = False, with_lead: bool = True) -> DataFrame:
     """Every referral row left-joined to all six lookups, with derived fields.
 
     Adds ``referral_source_category`` (before title-casing), the four local
     clocks and ``S``-ready labels; with ``with_position`` also carries the
     storage positions of the fact row and of its status, reward and
-    transaction rows, which order fan-out rows.
+    transaction rows, which order fan-out rows. Without ``with_lead`` the lead
+    history isn't read, and its columns and the source category are absent.
     """
     df = cleaned(cat, "user_referrals", with_position)
     df = join_status(df, cat, with_position)
@@ -170,8 +171,8 @@ def enriched(cat: Catalog, with_position: bool = False) -> DataFrame:
     df = join_grant_log(df, cat)
     df = join_transaction(df, cat, with_position)
     df = join_referrer(df, cat)
-    df = join_lead(df, cat)
-    df = df.withColumn("referral_source_category", source_category())
+    if with_lead:
+        df = join_lead(df, cat).withColumn("referral_source_category", source_category())
     return with_local_times(df)
 
 

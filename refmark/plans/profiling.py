@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from refmark.operators.profile import approx_distinct, column_stats, missing_spellings
+from refmark.operators.profile import approx_distinct, column_list_of, column_stats, distinct_counts, missing_spellings
 from refmark.plans import sql_common as sql
 from refmark.plans.cleaned import _catalog
 from refmark.sources.tables import TABLE_NAMES, Catalog, write_csv
@@ -30,9 +30,10 @@ def present_tables(cat: Catalog, names=TABLE_NAMES, with_position: bool = False)
     return tables
 
 
-def profile_stats(cat: Catalog, names=TABLE_NAMES, with_sample: bool = True, with_distinct: bool = True) -> DataFrame:
+def profile_stats(cat: Catalog, names=TABLE_NAMES, with_sample: bool = True, with_distinct: bool = True,
+                  with_bounds: bool = True) -> DataFrame:
     tables = present_tables(cat, names, with_position=with_sample)
-    return column_stats(cat.spark, tables, with_sample, with_distinct)
+    return column_stats(cat.spark, tables, with_sample, with_distinct, with_bounds)
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +68,15 @@ def profile_table(spark: SparkSession, folder: str, table: str = "user_referrals
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and missing values per column of every table, with percentages."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False)
+    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False, with_bounds=False)
     return stats.select("table_name", "column_name", "total_rows", "null_count", "null_percentage", "populated_pct")
 
 
 def profile_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct present values per column of every table."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False)
-    return stats.select("table_name", "column_name", "distinct_count")
+    tables = present_tables(_catalog(spark, folder))
+    return column_list_of(tables).join(distinct_counts(tables), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("distinct_count", F.lit(0).cast("long")).alias("distinct_count"))
 
 
 def profile_min_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +105,7 @@ def null_token_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: rows, columns, and how many columns are complete or empty."""
-    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False)
+    stats = profile_stats(_catalog(spark, folder), with_sample=False, with_distinct=False, with_bounds=False)
     return stats.groupBy("table_name").agg(
         F.max("total_rows").alias("total_rows"),
         F.count(F.lit(1)).alias("column_count"),

@@ -28,13 +28,13 @@ from refmark.plans.sql_common import with_clean, with_verdicts
 from refmark.sources.tables import Catalog
 
 
-def verdict_rows(cat: Catalog, with_position: bool = False) -> DataFrame:
+def verdict_rows(cat: Catalog, with_position: bool = False, with_lead: bool = True) -> DataFrame:
     """The enriched referral rows with every rule flag and the verdict."""
-    return with_rule_flags(enrich.enriched(cat, with_position))
+    return with_rule_flags(enrich.enriched(cat, with_position, with_lead))
 
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return verdict_rows(_catalog(spark, folder))
+def _rows(spark: SparkSession, folder: str, with_lead: bool = True) -> DataFrame:
+    return verdict_rows(_catalog(spark, folder), with_lead=with_lead)
 
 
 def _count_valid(valid: str = "is_business_logic_valid"):
@@ -46,12 +46,12 @@ def _count_valid(valid: str = "is_business_logic_valid"):
 
 def referral_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each joined referral row with its ten named business-rule flags."""
-    return _rows(spark, folder).select("referral_id", "transaction_id", *FLAG_COLUMNS)
+    return _rows(spark, folder, with_lead=False).select("referral_id", "transaction_id", *FLAG_COLUMNS)
 
 
 def referral_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Each joined referral row marked valid or invalid."""
-    return _rows(spark, folder).select("referral_id", "transaction_id", "is_business_logic_valid")
+    return _rows(spark, folder, with_lead=False).select("referral_id", "transaction_id", "is_business_logic_valid")
 
 
 def valid_successful(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def dedup_after_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid, invalid and total row counts of the report."""
-    return _rows(spark, folder).agg(
+    return _rows(spark, folder, with_lead=False).agg(
         F.count_if(F.col("is_business_logic_valid")).cast("long").alias("valid_count"),
         F.count_if(~F.col("is_business_logic_valid")).cast("long").alias("invalid_count"),
         F.count(F.lit(1)).alias("total_count"),
@@ -114,7 +114,7 @@ def verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def verdict_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and invalid rows per title-cased, stripped status."""
-    df = _rows(spark, folder).withColumn("referral_status", status_label())
+    df = _rows(spark, folder, with_lead=False).withColumn("referral_status", status_label())
     return df.groupBy("referral_status").agg(*_count_valid())
 
 

@@ -102,9 +102,11 @@ def test_shuffled_lookups_spread_null_keys(spark, small):
         assert key in plan, key
 
 
-def test_unused_lookups_are_pruned_from_the_plan(spark, small):
-    plan = verdicts.verdict_counts(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "lead_log" not in plan
+@pytest.mark.parametrize("query,scans", [(verdicts.verdict_counts, 6), (profiling.profile_distinct, 7)])
+def test_queries_read_only_the_tables_they_need(spark, small, query, scans):
+    plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == scans
+    assert ("lead_log.parquet" in plan) == (scans == 7)
 
 
 def test_status_join_needs_only_its_own_lookup(spark, small, scratch):
