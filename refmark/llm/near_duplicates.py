@@ -13,10 +13,10 @@ from refmark.llm.components import components, join_least
 from refmark.llm.staging import beside, bounded_batches, read_table, stored
 from refmark.llm.words import mix, pair, split_words
 
-# 128 minima in 32 bands of 4: two documents at similarity 0.8 share no band
-# once in 20 million times.
-MINIMA, BAND = 128, 4
-# One bit is kept of each minimum. A pair whose bits differ in more places than
+# 192 minima in 32 bands of 6: two documents at similarity 0.8 share no band
+# 6 times in 100,000.
+MINIMA, BAND = 192, 6
+# One bit is kept of each of the first 128 minima. A pair whose bits differ in more places than
 # this is below similarity 0.5 as estimated, six deviations short of 0.8.
 MOST_DIFFERENT = 32
 
@@ -65,7 +65,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             sets = shingle_sets(batch.column(1), width)
             least = np.stack([_minima(s) for s in sets])
-            bits = np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            bits = np.packbits((mix(least[:, :128].astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
             keys = np.tile(np.arange(MINIMA // BAND, dtype=np.uint64), (len(sets), 1))
             for k in range(BAND):
                 keys = pair(keys, least[:, k::BAND].astype(np.uint64))
@@ -81,10 +81,8 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, SKETCH)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``(a, b)`` of ``pairs`` whose full shingle sets are at least ``percent`` % alike."""
-    pairs = stored(pairs.select("a", "b").distinct())
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def word_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``(id, grams)``: the whole shingle set of each document named in ``ids``, as packed sorted hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +90,21 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "grams"])
 
     wanted = docs.join(beside(ids), "id", "left_semi")
-    grams = stored(wanted.mapInArrow(sets, "id bigint, grams binary").dropDuplicates(["id"]))
+    return stored(wanted.mapInArrow(sets, "id bigint, grams binary").dropDuplicates(["id"]))
+
+
+def _with_sets(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    return (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
+            .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
+
+
+def _found(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which values of ``x`` are in ``y``, both sorted and not empty."""
+    return y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+
+
+def confirmed(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` of ``pairs`` whose full shingle sets are at least ``percent`` % alike."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,23 +112,79 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             for one, other in zip(batch.column(2), batch.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
                 x, y = (x, y) if len(x) <= len(y) else (y, x)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                common = int(_found(x, y).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-            .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(alike, "a bigint, b bigint")
+    return _with_sets(stored(pairs.select("a", "b").distinct()), grams).select("a", "b", "x", "y").mapInArrow(alike, "a bigint, b bigint")
+
+
+def differences(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """How each member ``a`` differs from its hub ``b``, as far as links between members need it.
 
+    Take two members that are linked, the first of them not linked to the hub.
+    If they share a shingle the hub lacks, the least such shingle is among the
+    first few in both sets (``added``), as enough of what follows must agree.
+    If they share none, all they share is the hub's. The second must then be
+    smaller than the hub, and lack hardly anything that the first has: one of
+    its first few missing shingles (``lacks``) is missing in the first as well
+    (``missing``).
+    """
 
-def _likely(other: str, percent: int) -> Column:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, added, missing, lacks = [], [], [], []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
+                inside = _found(x, y)
+                common = int(inside.sum())
+                near = 100 * common >= percent * (len(x) + len(y) - common)
+                absent = y[~_found(y, x)].view(np.int64)
+                could = 100 * common >= percent * len(x)
+                linked.append(near)
+                added.append(x[~inside][:len(x) * (100 - percent) // 100 + 1].view(np.int64))
+                missing.append(absent if could and not near else absent[:0])
+                lacks.append(absent[:(len(y) - len(x)) * percent // (100 + percent) + 1] if could and len(x) < len(y) else absent[:0])
+            lists = [pa.array(v, pa.list_(pa.int64())) for v in (added, missing, lacks)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), *lists],
+                                             names=["a", "b", "linked", "added", "missing", "lacks"])
+
+    return _with_sets(members, grams).select("a", "b", "x", "y").mapInArrow(
+        run, "a bigint, b bigint, linked boolean, added array<bigint>, missing array<bigint>, lacks array<bigint>")
+
+
+def _likely(percent: int) -> Column:
     """Whether packed minima and set sizes allow the similarity asked for."""
-    different = F.bit_count(F.col("bits_a").bitwiseXOR(F.col(f"{other}.bits_a"))) + F.bit_count(
-        F.col("bits_b").bitwiseXOR(F.col(f"{other}.bits_b")))
-    least, most = (f(F.col("n_shingles"), F.col(f"{other}.n_shingles")) for f in (F.least, F.greatest))
+    different = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("other.bits_a"))) + F.bit_count(
+        F.col("bits_b").bitwiseXOR(F.col("other.bits_b")))
+    least, most = (f(F.col("n_shingles"), F.col("other.n_shingles")) for f in (F.least, F.greatest))
     return (different <= MOST_DIFFERENT) & (least * 100 >= most * percent)
 
 
+def _apart(members: DataFrame, one: str, other: str, percent: int) -> DataFrame:
+    """Likely pairs of different components that share a hub and a value of their lists ``one`` and ``other``."""
+    own = ("id", "n_shingles", "bits_a", "bits_b", "component")
+
+    def listed(name: str) -> DataFrame:
+        return members.select(*own, "b", F.posexplode(name).alias("at", "gram")).select(*own, "at", F.xxhash64("b", "gram").alias("key"))
+
+    left, right = listed(one), listed(other)
+    both = left if one == other else left.union(right)
+    keys = both.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    keys = stored(keys)
+    left = stored(join_least(left, keys, "key"))
+    right = left if one == other else stored(join_least(right, keys, "key"))
+    pairs = (left.join(right.select("key", F.struct(*own, "at").alias("other")), "key")
+             .where("component != other.component").where(_likely(percent)))
+    if one == other:
+        # The first shingle two sets share leaves enough behind it in both.
+        shared = (F.col("n_shingles") + F.col("other.n_shingles")) * percent
+        pairs = pairs.where("id < other.id").where(
+            ((F.col("n_shingles") - F.col("at")) * (100 + percent) >= shared)
+            & ((F.col("other.n_shingles") - F.col("other.at")) * (100 + percent) >= shared))
+    return pairs.select(F.col("id").alias("a"), F.col("other.id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -125,10 +193,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     smallest id reachable over links, and ``kept`` marks the rows that have it.
 
     Documents with equal sets fall together first. The others meet in bands of
-    their minima, where each is compared with the band's smallest id. Members
-    a band still leaves apart are then compared with each other, the likeliest
-    pair of every two groups first, so a band that very many near copies share
-    is joined up without listing its pairs. Each link is confirmed on full sets.
+    their minima, among sets of similar size. There each is compared with one
+    hub, the member that meets most others, which links most near copies of a
+    text. Members that the hub leaves apart are compared where they differ from
+    it in the same way (see ``differences``), so very many copies, each with its
+    own changes, don't list their pairs. Each link is confirmed on full sets.
 
     Rows without words, null ids included, are linked with nothing and kept;
     repeated rows share their result. An empty table gives an empty result.
@@ -139,34 +208,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     own = ("id", "n_shingles", "bits_a", "bits_b")
     classes = stored(sketches.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b")
                    .agg(F.min(F.struct(*own, "bands")).alias("first")))
-    entries = classes.select("first.*").select(*own, F.explode("bands").alias("bucket"))
-    hubs = (entries.groupBy("bucket").agg(F.min(F.struct(*own)).alias("hub"), F.max("id").alias("last"))
-            .where("hub.id < last").drop("last"))
-    crowded = stored(join_least(entries, hubs, "bucket"))
-    star = crowded.where("id != hub.id").where(_likely("hub", percent)).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
-    links = stored(confirmed(star, texts, width, percent))
-
+    # Linked sets lie in the same or in neighbouring steps of size, so each set joins the band of its step and of the next.
+    step = F.floor(F.log("first.n_shingles") / F.log(F.lit(100 / percent))).cast("long")
+    entries = (classes.select("first.id", step.alias("step"), F.explode("first.bands").alias("band"))
+               .select("id", F.explode(F.array(F.xxhash64("band", "step"), F.xxhash64("band", F.col("step") + 1))).alias("bucket")))
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = stored(join_least(entries, sizes, "bucket"))
+    met = crowded.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = crowded.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", F.bitwise_not("id").alias("least"))).alias("hub"))
+    members = stored(join_least(crowded, hubs.select("bucket", F.bitwise_not("hub.least").alias("b")), "bucket")
+                     .where("id != b").select(F.col("id").alias("a"), "b").distinct())
+
+    grams = word_sets(texts, met.select("id"), width)
+    compared = stored(differences(members, grams, percent))
+    links = compared.where("linked").select("a", "b")
+    groups = components(links)
+    tagged = (compared.withColumnRenamed("a", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    split = tagged.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("b")
+    rest = stored(join_least(tagged, split, "b").join(classes.select(*[f"first.{c}" for c in own]), "id"))
+    apart = _apart(rest, "added", "added", percent).union(_apart(rest, "missing", "lacks", percent))
+    links = stored(links.union(confirmed(apart, grams, percent)))
     groups = components(links)
-    for best_only in (True, False):
-        tagged = crowded.drop("hub").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        per_group = tagged.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        split = (per_group.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups"))
-                 .where("groups > 1").drop("groups"))
-        mixed = stored(join_least(tagged, split, "bucket"))
-        rest = mixed.where("component != main").select("bucket", F.struct(*own, "component").alias("other"))
-        apart = (mixed.join(rest, "bucket").where("component != other.component").where("component = main or id < other.id")
-                 .where(_likely("other", percent)))
-        if best_only:
-            different = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("other.bits_a"))) + F.bit_count(
-                F.col("bits_b").bitwiseXOR(F.col("other.bits_b")))
-            apart = (apart.groupBy(F.col("other.id").alias("b"), "component")
-                     .agg(F.min(F.struct(different.alias("d"), "id")).alias("best")).select(F.col("best.id").alias("a"), "b"))
-        else:
-            apart = apart.select(F.col("id").alias("a"), F.col("other.id").alias("b"))
-        new = stored(confirmed(apart, texts, width, percent))
-        if not new.isEmpty():
-            links = stored(links.union(new))
-            groups = components(links)
 
     found = classes.select("set_a", "set_b", F.col("first.id").alias("id")).join(groups, "id", "left")
     found = found.select(F.bitwise_not("set_a").alias("_a"), F.bitwise_not("set_b").alias("_b"), F.coalesce("component", "id").alias("component"))

@@ -140,6 +140,21 @@ def test_near_duplicates_equal_brute_force(spark, documents, odd_docs, width):
     assert found == expected_groups(dict(rows), width)
 
 
+def test_large_groups_that_link_only_in_chains_equal_brute_force(spark):
+    draw = random.Random(4)
+    base = [str(n) for n in range(100)]
+    texts = [base[:n] for n in range(60, 101)]  # cut short, so that far ones link through those between
+    for edits in range(4, 24):  # each with its own changes, or with some that others have too
+        for _ in range(10):
+            words = list(base[:draw.choice([100, 100, 97, 90])])
+            for at in draw.sample(range(len(words)), edits):
+                words[at] = draw.choice([f"own{draw.random()}", f"same{at}"])
+            texts.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(draw.sample(texts, len(texts)))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 1)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected_groups(dict(rows), 1)
+
+
 def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     rows = near_duplicates(odd_docs, 2).collect()
     assert len(rows) == odd_docs.count() and [r.kept for r in rows if r.doc_id is None] == [True]
