@@ -25,14 +25,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    Rows that repeat an id are told apart by their texts, and of those with the
-    same text one stays; rows without an id all stay.
+    Rows that repeat an id or have none are told apart by their texts, and of
+    those with the same id and text one stays.
     """
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    own = F.when(F.col("_rows").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    alone = F.col("_rows").isNull() & F.col("doc_id").isNotNull()
+    own = F.when(alone, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
     keyed = docs.join(beside(repeated), "doc_id", "left").withColumn("_own", own)
     groups = near_duplicates(keyed, width=5, id_col="_own").groupBy("_own").agg(F.count(F.lit(1)).alias("rows"), F.first("kept").alias("kept"))
-    groups = kept(groups.where("_own is not null"))
+    groups = kept(groups)
     once = keyed.join(beside(groups.where("not kept or rows > 1")), "_own", "left_anti")
     again = keyed.join(beside(groups.where("kept and rows > 1")), "_own", "left_semi").dropDuplicates(["_own"])
     return once.select(*docs.columns).union(again.select(*docs.columns))
