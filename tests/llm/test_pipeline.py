@@ -24,6 +24,13 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, small):
     assert sorted(r.text for r in left) == sorted(texts.values())
 
 
+def test_copies_without_an_id_leave_one_row(spark, small):
+    text, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(None, text), (None, text), (None, text + " more"), (None, other), (5, other)]
+    left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
+    assert len(left) == 2 and {r.text[0] for r in left} == {"a", "b"}
+
+
 def test_run(spark, small):
     rows = corpus_pipeline.run(spark, small)
     assert rows.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0 and rows.count() > 100
