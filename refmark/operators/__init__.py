@@ -1,7 +1,7 @@
 """Generic DataFrame operators the jobs are built from."""
 
 from refmark.operators.latest import latest_per_key
-from refmark.operators.lookup import fits_broadcast, left_lookup
+from refmark.operators.lookup import fits_broadcast, left_lookup, left_lookups
 from refmark.operators.prefix import max_before, number_rows, position_block
 from refmark.operators.profile import approx_distinct, column_stats, missing_spellings, value_counts
 
@@ -11,6 +11,7 @@ __all__ = [
     "fits_broadcast",
     "latest_per_key",
     "left_lookup",
+    "left_lookups",
     "max_before",
     "missing_spellings",
     "number_rows",

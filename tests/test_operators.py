@@ -13,6 +13,7 @@ from refmark.operators import (
     column_stats,
     latest_per_key,
     left_lookup,
+    left_lookups,
     max_before,
     number_rows,
     position_block,
@@ -84,6 +85,19 @@ def test_left_lookup_spreads_null_keys_over_many_join_keys(spark):
     assert joined.where(F.col("v").isNotNull()).count() == 0
 
 
+def test_left_lookups_match_left_joins_one_after_the_other(spark):
+    rnd = random.Random(11)
+    keys = [None, "", "=", "k1", "k2", "nomatch"]
+    rows = [(i, rnd.choice(keys), rnd.choice(keys), "copy") for i in range(200)]
+    facts = spark.createDataFrame(rows, "fid long, a string, b string, text string")
+    ones = spark.createDataFrame([("k1", 1), ("k2", 2), ("k2", 3), ("", 4), (None, 5)], "ka string, one long")
+    twos = spark.createDataFrame([("k1", None), ("k1", 6), ("=", 7), (None, 8)], "kb string, two long")
+    got = left_lookups(facts, facts, "fid", [("a", ones, "ka"), ("b", twos, "kb")])
+    want = left_lookup(left_lookup(facts, ones, "a", "ka"), twos, "b", "kb")
+    assert got.columns == want.columns == ["fid", "a", "b", "text", "one", "two"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def _positions(spark, files):
     rows = [Row(f=f, r=r, v=v) for f, n in files for r, v in zip(range(n), range(n))]
     df = spark.createDataFrame(rows)
@@ -99,6 +113,13 @@ def test_number_rows_is_gap_free_in_order_with_small_blocks(spark):
         assert [r.n for r in ordered] == list(range(101, 101 + 63)), block_rows
 
 
+def test_number_rows_in_order_needs_no_sort_afterwards(spark):
+    df = _positions(spark, [("b.parquet", 37), ("a.parquet", 25), ("c.parquet", 1)]).repartition(5)
+    numbered = number_rows(df, [F.col("_pos")], position_block(block_rows=4), "n", in_order=True)
+    assert [(r.n, r.f, r.r) for r in numbered.collect()] == [
+        (n + 1, f, r) for n, (f, r) in enumerate([("a.parquet", i) for i in range(25)] + [("b.parquet", i) for i in range(37)] + [("c.parquet", 0)])]
+
+
 def test_max_before_matches_a_running_maximum(spark):
     rnd = random.Random(3)
     rows = []
