@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import glob
 import os
+import re
 import shutil
 
 import pytest
@@ -109,6 +110,20 @@ def test_queries_read_only_the_tables_they_need(spark, small, query, scans):
     assert ("lead_log.parquet" in plan) == (scans == 7)
 
 
+def _shuffles(df, column, capsys):
+    """How many exchanges of the plan carry ``column``."""
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    return sum(bool(re.match(rf"\s*\(\d+\) Exchange\nInput.*\b{column}#", node)) for node in nodes)
+
+
+@pytest.mark.parametrize("query", [
+    verdicts.verdict_by_source_category,
+])
+def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
+    assert _shuffles(query(spark, small), "referral_at", capsys) == 1
+
+
 def test_status_join_needs_only_its_own_lookup(spark, small, scratch):
     for name in ("user_referrals", "user_referral_statuses"):
         shutil.copy(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
