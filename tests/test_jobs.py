@@ -118,6 +118,7 @@ def _shuffles(df, column, capsys):
 
 
 @pytest.mark.parametrize("query", [
+    joins.referral_enriched,
     verdicts.verdict_by_source_category,
 ])
 def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
