@@ -120,6 +120,7 @@ def _shuffles(df, column, capsys):
 @pytest.mark.parametrize("query", [
     joins.referral_enriched,
     verdicts.verdict_by_source_category,
+    verdicts.invalid_scenarios,
 ])
 def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
     assert _shuffles(query(spark, small), "referral_at", capsys) == 1
