@@ -121,6 +121,7 @@ def _shuffles(df, column, capsys):
     joins.referral_enriched,
     verdicts.verdict_by_source_category,
     verdicts.invalid_scenarios,
+    verdicts.homeclub_verdicts,
 ])
 def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
     assert _shuffles(query(spark, small), "referral_at", capsys) == 1
