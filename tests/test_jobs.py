@@ -122,6 +122,7 @@ def _shuffles(df, column, capsys):
     verdicts.verdict_by_source_category,
     verdicts.invalid_scenarios,
     verdicts.homeclub_verdicts,
+    verdicts.verdict_by_month,
 ])
 def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
     assert _shuffles(query(spark, small), "referral_at", capsys) == 1
