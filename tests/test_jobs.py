@@ -123,6 +123,7 @@ def _shuffles(df, column, capsys):
     verdicts.invalid_scenarios,
     verdicts.homeclub_verdicts,
     verdicts.verdict_by_month,
+    lambda spark, folder: report.report_rows(_catalog(spark, folder)),
 ])
 def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
     assert _shuffles(query(spark, small), "referral_at", capsys) == 1
