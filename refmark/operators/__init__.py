@@ -2,7 +2,7 @@
 
 from refmark.operators.latest import latest_per_key
 from refmark.operators.lookup import fits_broadcast, left_lookup, left_lookups
-from refmark.operators.prefix import max_before, number_rows, position_block
+from refmark.operators.prefix import max_before, number_rows, position_block, total_before
 from refmark.operators.profile import approx_distinct, column_stats, missing_spellings, value_counts
 
 __all__ = [
@@ -16,5 +16,6 @@ __all__ = [
     "missing_spellings",
     "number_rows",
     "position_block",
+    "total_before",
     "value_counts",
 ]

@@ -8,10 +8,13 @@ import os
 import re
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from refmark.plans import enrich, joins, profiling, quality, report, verdicts
 from refmark.plans.cleaned import _catalog
+from refmark.sources.tables import TABLE_NAMES
 
 
 def test_run_jobs_writes_profile_then_report(spark, small, scratch):
@@ -129,6 +132,20 @@ def test_lookups_shuffle_the_referrals_once(spark, small, query, capsys):
     assert _shuffles(query(spark, small), "referral_at", capsys) == 1
 
 
+def test_report_rows_are_numbered_where_they_were_joined(spark, small, scratch, capsys):
+    for name in TABLE_NAMES:
+        shutil.copy(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    # every payment and status twice, so that referrals have one, two or four rows
+    for name in ("paid_transactions", "user_referral_statuses"):
+        table = pq.read_table(f"{small}/{name}.parquet")
+        pq.write_table(pa.concat_tables([table, table]), f"{scratch}/{name}.parquet")
+    cat = _catalog(spark, scratch)
+    numbered = report.build_report(cat, work_dir=f"{scratch}/work")
+    assert spark.read.parquet(f"{scratch}/work").columns == ["_pos", "_rows"]
+    assert _shuffles(numbered, "referee_phone", capsys) == 1
+    assert sorted(map(str, numbered.collect())) == sorted(map(str, report.build_report(cat, in_order=True).collect()))
+
+
 def test_status_join_needs_only_its_own_lookup(spark, small, scratch):
     for name in ("user_referrals", "user_referral_statuses"):
         shutil.copy(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")

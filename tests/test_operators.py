@@ -17,6 +17,7 @@ from refmark.operators import (
     max_before,
     number_rows,
     position_block,
+    total_before,
 )
 from refmark.operators.lookup import NULL_SPREAD
 from refmark.operators.median import exact_median
@@ -120,6 +121,13 @@ def test_number_rows_in_order_needs_no_sort_afterwards(spark):
         (n + 1, f, r) for n, (f, r) in enumerate([("a.parquet", i) for i in range(25)] + [("b.parquet", i) for i in range(37)] + [("c.parquet", 0)])]
 
 
+def test_total_before_sums_earlier_rows_across_blocks(spark):
+    df = _positions(spark, [("b.parquet", 9), ("a.parquet", 14)]).repartition(5)
+    got = total_before(df, [F.col("_pos")], position_block(block_rows=4), "v", "t").collect()
+    values = [r.v for r in sorted(got, key=lambda r: (r.f, r.r))]
+    assert [r.t for r in sorted(got, key=lambda r: (r.f, r.r))] == [sum(values[:i]) for i in range(23)]
+
+
 def test_max_before_matches_a_running_maximum(spark):
     rnd = random.Random(3)
     rows = []
